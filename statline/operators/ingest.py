@@ -139,6 +139,17 @@ def _request_columns(spec: SourceSpec) -> list[str]:
     return [c for c, _ in spec.request_columns] + ["league_code"]
 
 
+def generated(column: str) -> Column:
+    """An array column to feed a generator (explode, inline).
+
+    Generating from a bare column would let the optimizer infer a
+    ``size(column) > 0`` filter and push it down through the per-request
+    projections, inlining every derived column into it; the pass-through
+    ``when`` keeps the generator input an expression.
+    """
+    return F.when(F.col(column).isNotNull(), F.col(column))
+
+
 def keep_requests(frame: DataFrame, condition: Column, columns: list) -> DataFrame:
     """Request rows meeting ``condition``, projected to ``columns``.
 

@@ -123,7 +123,8 @@ def build_records(checked: DataFrame, row_limit: int | None = None,
     staged = staged.withColumn("_keys", F.transform("_keep", lambda i: F.element_at(h, i)))
     if exact_text:
         staged = staged.withColumn(
-            "_row_text", F.from_json(F.get_json_object("body", F.col("set_path")), "array<string>"))
+            "_row_text", F.from_json(F.call_function("get_json_object", F.col("body"), F.col("set_path")),
+                                    "array<string>"))
 
     def record(e: Column, i: Column) -> Column:
         cells = as_array(e)
