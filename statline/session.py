@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -30,9 +32,13 @@ def work_root(spark: SparkSession) -> str:
     It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the one
     set with ``SparkContext.setCheckpointDir``), so every executor can reach it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a fresh
+        # folder of its own, as a test would.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="statline-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call "
