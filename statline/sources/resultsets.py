@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from statline.functions.variants import (as_array, cell_text, is_object, is_string, member,
-                                         string_value)
+from statline.functions.variants import (as_array, cell_text, is_number, is_object, is_string,
+                                         member, number_spelling, string_value)
 from statline.spec import SourceSpec
 
 FINDING = "struct<severity:string,issue:string,column_name:string>"
@@ -132,7 +132,9 @@ def build_records(checked: DataFrame, row_limit: int | None = None,
                    .when(F.size(cells) != n, F.lit("wrong_width")))
         if exact_text:
             text_cells = F.from_json(F.element_at("_row_text", i + 1), "array<string>")
-            values = F.transform("_keep", lambda j: F.element_at(text_cells, j))
+            values = F.transform("_keep", lambda j: F.when(
+                is_number(F.element_at(cells, j)),
+                number_spelling(F.element_at(text_cells, j))).otherwise(F.element_at(text_cells, j)))
         else:
             values = F.transform("_keep", lambda j: cell_text(F.element_at(cells, j)))
         return F.struct((i + 1).cast("int").alias("row_position"), problem.alias("problem"),
