@@ -135,6 +135,12 @@ def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = N
     return frame.withColumn("clean", F.col("reason").isNull())
 
 
+def compact(frame: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The per-request ingest result without reply bodies or raw records."""
+    return frame.select("request_id", *_request_columns(spec), "final_reply_id", "received_at",
+                        "outcome", "status", "reason", "clean", "typed")
+
+
 def _request_columns(spec: SourceSpec) -> list[str]:
     return [c for c, _ in spec.request_columns] + ["league_code"]
 

@@ -16,6 +16,7 @@ from statline.operators.latest import (latest_career_rows, latest_player_rows, s
                                        star_players)
 from statline.sources import fetch
 from statline.sources.resultsets import build_records, check_headers, select_sets
+from statline.session import work_root
 from statline.sources.tables import read_replies
 from statline.spec import CAREER, ROSTER, SourceSpec
 
@@ -66,6 +67,18 @@ def _frame(spark: SparkSession, data_dir: str, spec: SourceSpec, **kw) -> DataFr
     return ing.ingest_frame(read_replies(spark, data_dir, spec), spec, **kw)
 
 
+def ingest_table(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
+    """The compact per-request ingest result, computed once and checkpointed.
+
+    Jobs that use an ingest result several times (winners and their rows,
+    source tables and checks) read this instead of re-parsing the replies.
+    The checkpoint goes to the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    work_root(spark)
+    return ing.compact(_frame(spark, data_dir, spec), spec).checkpoint()
+
+
 def resultset_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted result set of every successful request."""
     def one(spec: SourceSpec) -> DataFrame:
@@ -144,10 +157,12 @@ def normalize_code_column(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("t.league_id").isNull(), F.lit("required_missing")).alias("problem"))
 
 
-def roster_ingest_rows(spark: SparkSession, data_dir: str,
-                       row_limit: int | None = None) -> DataFrame:
+def roster_ingest_rows(spark: SparkSession, data_dir: str, row_limit: int | None = None,
+                       frame: DataFrame | None = None) -> DataFrame:
     """Typed player rows of clean player-list requests (internal columns kept)."""
-    return ing.roster_rows(_frame(spark, data_dir, ROSTER, row_limit=row_limit), ROSTER)
+    if frame is None:
+        frame = _frame(spark, data_dir, ROSTER, row_limit=row_limit)
+    return ing.roster_rows(frame, ROSTER)
 
 
 def career_ingest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,14 +222,16 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_player_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, the row of the most recent clean player-list request."""
-    return latest_player_rows(roster_ingest_rows(spark, data_dir)).select(*ing.ROSTER_ROW_COLUMNS)
+    rows = roster_ingest_rows(spark, data_dir, frame=ingest_table(spark, data_dir, ROSTER))
+    return latest_player_rows(rows).select(*ing.ROSTER_ROW_COLUMNS)
 
 
 def latest_career_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed player, the rows of the most recent clean career request."""
-    frame = _frame(spark, data_dir, CAREER)
-    players = latest_player_rows(roster_ingest_rows(spark, data_dir))
-    return latest_career_rows(ing.clean_requests(frame, CAREER), ing.career_rows(frame, CAREER),
+    career = ingest_table(spark, data_dir, CAREER)
+    players = latest_player_rows(
+        roster_ingest_rows(spark, data_dir, frame=ingest_table(spark, data_dir, ROSTER)))
+    return latest_career_rows(ing.clean_requests(career, CAREER), ing.career_rows(career, CAREER),
                               players).select(*ing.CAREER_ROW_COLUMNS)
 
 
@@ -271,32 +288,39 @@ def validate_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-fatal finding of an ingest, one row each."""
+    """Every non-fatal finding of an ingest, one row each, in one pass per endpoint."""
     parts = []
     for spec in (ROSTER, CAREER):
-        checked = check_headers(
-            select_sets(fetch.final_replies(read_replies(spark, data_dir, spec)), spec), spec)
-        parts.append(checked.select(F.lit(spec.name).alias("source"), "request_id", F.inline(
-            F.filter("findings", lambda f: f["severity"] == "warning"))).select(
-            "source", "request_id", F.lit("unknown_column").alias("kind"),
-            F.col("column_name").alias("detail")))
-    empty = source_empty_payloads(spark, data_dir).where(F.col("severity") == "warning")
-    parts.append(empty.select("source", "request_id", F.lit("empty_payload").alias("kind"),
-                              F.lit(None).cast("string").alias("detail")))
-    mism = returned_key_mismatch(spark, data_dir)
-    parts.append(mism.select(F.lit("career").alias("source"), "request_id",
-                             F.lit("id_mismatch").alias("kind"), F.col("warning").alias("detail")))
+        frame = _frame(spark, data_dir, spec)
+        unknown = F.transform(
+            F.filter(F.coalesce("findings", F.array()), lambda f: f["severity"] == "warning"),
+            lambda f: F.struct(F.lit("unknown_column").alias("kind"),
+                               f["column_name"].alias("detail")))
+        found = [unknown]
+        if spec.empty_payload_ok:
+            found.append(F.when(F.col("status") == "empty_payload", F.array(F.struct(
+                F.lit("empty_payload").alias("kind"), F.lit(None).cast("string").alias("detail")))))
+        if spec.name == "career":
+            mismatched = F.filter(F.coalesce(F.when(F.col("clean"), F.col("typed")), F.array()),
+                                  lambda t: t["player_id"] != F.col("requested_player_id"))
+            found.append(F.transform(mismatched, lambda t: F.struct(
+                F.lit("id_mismatch").alias("kind"),
+                F.format_string("career endpoint for player_id=%d returned PLAYER_ID=%d",
+                                F.col("requested_player_id"), t["player_id"]).alias("detail"))))
+        everything = F.flatten(F.filter(F.array(*found), lambda a: a.isNotNull()))
+        parts.append(frame.select(F.lit(spec.name).alias("source"), "request_id",
+                                  F.inline(everything)))
     return _union(parts)
 
 
 def star_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Source rows of the next refresh: latest players, their career rows, teams."""
-    roster_rows = roster_ingest_rows(spark, data_dir)
-    career = _frame(spark, data_dir, CAREER)
-    latest_p = latest_player_rows(roster_rows)
+    career = ingest_table(spark, data_dir, CAREER)
+    latest_p = latest_player_rows(
+        roster_ingest_rows(spark, data_dir, frame=ingest_table(spark, data_dir, ROSTER))
+    ).checkpoint()
     latest_c = latest_career_rows(ing.clean_requests(career, CAREER),
-                                  ing.career_rows(career, CAREER), latest_p)
+                                  ing.career_rows(career, CAREER), latest_p).checkpoint()
     return {"players": star_players(latest_p),
             "teams": build_team_dimension(latest_p, latest_c),
             "career_totals_regular_season": star_career(latest_c)}
-

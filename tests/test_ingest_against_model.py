@@ -126,3 +126,63 @@ def test_duplicate_and_null_keys(spark, case):
                 nulls.append((src, rid, len(positions), positions[:5]))
     assert rows_of(jobs.validate_duplicate_keys(spark, data_dir)) == _sorted(dups)
     assert rows_of(jobs.validate_null_keys(spark, data_dir)) == _sorted(nulls)
+
+
+def _mismatches(m):
+    out = []
+    for rid, r in m["career"].items():
+        if r["reason"] is None:
+            req = r["outcome"]["request"]["requested_player_id"]
+            out += [(rid, i, req, t["player_id"],
+                     f"career endpoint for player_id={req} returned PLAYER_ID={t['player_id']}")
+                    for i, t in r["typed"] if t["player_id"] != req]
+    return out
+
+
+def test_warnings_and_empty_payloads(spark, case):
+    data_dir, m = case
+    assert rows_of(jobs.returned_key_mismatch(spark, data_dir)) == _sorted(_mismatches(m))
+    empties = [(src, rid, r["outcome"]["final"]["reply_id"],
+                r["outcome"]["request"].get("requested_player_id"),
+                "warning" if src == "career" else "error")
+               for src, reqs in m.items() for rid, r in reqs.items()
+               if r["sel"] and r["sel"]["status"] == "empty_payload"]
+    assert rows_of(jobs.source_empty_payloads(spark, data_dir)) == _sorted(empties)
+    warnings = [(src, rid, "unknown_column", f[2]) for src, reqs in m.items()
+                for rid, r in reqs.items() for f in r["findings"] if f[0] == "warning"]
+    warnings += [("career", e[1], "empty_payload", None) for e in empties if e[0] == "career"]
+    warnings += [("career", x[0], "id_mismatch", x[4]) for x in _mismatches(m)]
+    assert rows_of(jobs.run_warnings(spark, data_dir)) == _sorted(warnings)
+
+
+def test_listed_row_limit(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    limited = model.ingest(data_dir, model.ROSTER, limit=100)
+    expected = []
+    for rid, r in limited.items():
+        if r["reason"] is None:
+            req = r["outcome"]["request"]
+            expected += [(rid, i, *t.values(), req["season"], req["league_code"])
+                         for i, t in r["typed"]]
+    got = rows_of(jobs.limit_source_rows(spark, data_dir))
+    assert got == _sorted(expected)
+    assert all(row[1] <= 100 for row in got)
+
+
+def test_clean_text_and_empty_lists(spark, case):
+    data_dir, m = case
+    texts = []
+    empty_lists = []
+    for rid, r in m["roster"].items():
+        if r["recs"] is None:
+            continue
+        if not r["recs"]:
+            req = r["outcome"]["request"]
+            empty_lists.append((rid, req["season"], req["league_code"]))
+        for i, rec, p in r["recs"]:
+            if p is None:
+                texts.append((rid, i, *[model.clean(rec.get(h)) for h in (
+                    "DISPLAY_FIRST_LAST", "DISPLAY_LAST_COMMA_FIRST", "TEAM_CITY", "TEAM_NAME",
+                    "TEAM_ABBREVIATION", "GAMES_PLAYED_FLAG")]))
+    assert rows_of(jobs.clean_text_columns(spark, data_dir)) == _sorted(texts)
+    assert rows_of(jobs.validate_not_empty(spark, data_dir)) == _sorted(empty_lists)
