@@ -25,12 +25,12 @@ def read_integer(text: Column) -> Column:
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
     whole_text = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole))
-    return (
-        F.when(~t.rlike(DECIMAL_PATTERN), F.lit(None).cast("bigint"))
-        .when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    # Fast path: plain ASCII integers, the common case, need a single cast.
+    return F.coalesce(
+        F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")),
+        F.when(~t.rlike(DECIMAL_PATTERN) | t.rlike(INTEGER_PATTERN), F.lit(None).cast("bigint"))
         .when(t.rlike(PLAIN_PATTERN), whole_text.try_cast("bigint"))
-        .otherwise(t.try_cast("decimal(38,18)").try_cast("bigint"))
-    )
+        .otherwise(t.try_cast("decimal(38,18)").try_cast("bigint")))
 
 
 def integer_reject(text: Column, required: bool) -> Column:

@@ -12,7 +12,7 @@ no shuffle and the rows of a request are never regrouped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from statline.functions.numbers import (double_reject, integer_reject, normalize_code,
                                         read_double, read_integer)
@@ -108,14 +108,31 @@ def value_rejects(r: Column, spec: SourceSpec) -> Column:
     return F.filter(F.array(*structs), lambda x: x["reason"].isNotNull())
 
 
+_COLUMN_CACHE: dict = {}
+
+
+def _row_columns(spec: SourceSpec) -> tuple[Column, Column]:
+    """The per-row typing and reject expressions of an endpoint.
+
+    They are large, so they are built once per application and reused by
+    every plan instead of being rebuilt on the Python side each time.
+    """
+    key = (spec.name, SparkSession.getActiveSession().sparkContext.applicationId)
+    if key not in _COLUMN_CACHE:
+        _COLUMN_CACHE[key] = (
+            F.flatten(F.transform("good", lambda r: value_rejects(r, spec))),
+            F.transform("good", lambda r: typed_record(r, spec)))
+    return _COLUMN_CACHE[key]
+
+
 def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None) -> DataFrame:
     """Request rows with typed rows, rejects, the first failing check and ``clean``."""
     frame = request_frame(replies, spec, row_limit)
-    frame = frame.withColumn("good", F.filter("recs", lambda r: r["problem"].isNull()))
-    frame = frame.withColumn("any_problem", F.exists("recs", lambda r: r["problem"].isNotNull()))
-    frame = frame.withColumn(
-        "rejects", F.flatten(F.transform("good", lambda r: value_rejects(r, spec))))
-    frame = frame.withColumn("typed", F.transform("good", lambda r: typed_record(r, spec)))
+    frame = frame.withColumns({
+        "good": F.filter("recs", lambda r: r["problem"].isNull()),
+        "any_problem": F.exists("recs", lambda r: r["problem"].isNotNull())})
+    rejects, typed = _row_columns(spec)
+    frame = frame.withColumns({"rejects": rejects, "typed": typed})
     keys = F.transform("typed", lambda t: t["key_text"])
     frame = frame.withColumn("repeated_key", F.size(F.array_distinct(keys)) < F.size(keys))
     n_rows = F.size("rows")
