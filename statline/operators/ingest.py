@@ -6,136 +6,220 @@ can be read, and no row key repeats within the reply (player lists must also
 list someone). Only clean requests give rows; every other request is kept
 apart with the first check it fails, so it can be reprocessed.
 
-Checks are evaluated per request on the request's own arrays, so they need
-no shuffle and the rows of a request are never regrouped.
+Plan shape: per reply, the wanted set is selected and each header's position
+found once. The rows are then exploded (``posexplode_outer``, so a request
+without rows keeps one placeholder row), cells are read by position and typed
+in ordinary projections, which whole-stage code generation compiles with
+common subexpressions shared. Per-request checks are window aggregates over
+``request_id``: the rows of a request already sit in one partition after the
+single shuffle that chose the final reply, so this needs a local sort only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from statline.functions.numbers import (double_reject, integer_reject, normalize_code,
                                         read_double, read_integer)
 from statline.functions.text import clean_text, is_missing
+from statline.functions.variants import as_array, cell_text
 from statline.sources.fetch import final_replies
 from statline.sources.resultsets import build_records, check_headers, select_sets
 from statline.spec import CAREER_HEADERS, SourceSpec
 
-REJECT = "struct<row_position:int,field:string,value:string,reason:string>"
 QUARANTINE_ORDER = ("fetch_failed", "empty_payload", "set_missing", "shape_error", "bad_row",
                     "bad_value", "empty_rowset", "repeated_key")
+ROSTER_ROW_COLUMNS = ["request_id", "row_position", "player_id", "display_first_last",
+                      "display_last_comma_first", "roster_status", "from_year", "to_year",
+                      "current_team_id", "games_played_flag", "source_season", "league_code"]
+CAREER_ROW_COLUMNS = (["request_id", "requested_player_id", "row_position"]
+                      + [h.lower() for h in CAREER_HEADERS])
+ROSTER_TEXT_FIELDS = ("DISPLAY_FIRST_LAST", "DISPLAY_LAST_COMMA_FIRST", "TEAM_CITY", "TEAM_NAME",
+                      "TEAM_ABBREVIATION", "GAMES_PLAYED_FLAG")
 
 
 def request_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None,
                   exact_text: bool = False) -> DataFrame:
-    """One row per request with its outcome, chosen set, findings and ``recs``."""
+    """One row per request with its outcome, chosen set, findings and ``recs``
+    (header-to-text records, as listed by the explode report)."""
     final = final_replies(replies, keep_body=exact_text)
     return build_records(check_headers(select_sets(final, spec), spec), row_limit, exact_text)
 
 
-def _field(r: Column, header: str) -> Column:
-    return F.element_at(r["record"], F.lit(header))
+def _request_columns(spec: SourceSpec) -> list[str]:
+    return [c for c, _ in spec.request_columns] + ["league_code"]
+
+
+def _raw(h: str) -> str:
+    return f"raw_{h}"
 
 
-def _int(r: Column, header: str, type_: str = "bigint") -> Column:
-    value = read_integer(_field(r, header))
-    return value if type_ == "bigint" else value.try_cast(type_)
+def _headers_used(spec: SourceSpec) -> list[str]:
+    return list(spec.required)
 
 
-def typed_record(r: Column, spec: SourceSpec) -> Column:
-    """Typed values of one good raw row, plus its key text (NULL when a part is NULL)."""
-    pos = r["row_position"].alias("row_position")
+def is_explodable() -> Column:
+    """The set was found with valid headers and a row list."""
+    return F.coalesce((F.col("status") == "found") & ~F.col("drift_error"), F.lit(False))
+
+
+def _typed_columns(spec: SourceSpec) -> list[Column]:
+    """Typed values of a good raw row, read from its ``raw_*`` text columns."""
+    raw = {h: F.col(_raw(h)) for h in _headers_used(spec)}
     if spec.name == "roster":
-        player_id = _int(r, "PERSON_ID")
-        first_last = clean_text(_field(r, "DISPLAY_FIRST_LAST"))
-        last_first = clean_text(_field(r, "DISPLAY_LAST_COMMA_FIRST"))
-        return F.struct(
-            pos, player_id.alias("player_id"),
+        player_id = read_integer(raw["PERSON_ID"])
+        first_last = clean_text(raw["DISPLAY_FIRST_LAST"])
+        last_first = clean_text(raw["DISPLAY_LAST_COMMA_FIRST"])
+        return [
+            player_id.alias("player_id"),
             F.coalesce(first_last, last_first, player_id.cast("string")).alias("display_first_last"),
             last_first.alias("display_last_comma_first"),
-            _int(r, "ROSTERSTATUS", "int").alias("roster_status"),
-            _int(r, "FROM_YEAR", "int").alias("from_year"),
-            _int(r, "TO_YEAR", "int").alias("to_year"),
-            _int(r, "TEAM_ID").alias("current_team_id"),
-            clean_text(_field(r, "GAMES_PLAYED_FLAG")).alias("games_played_flag"),
+            read_integer(raw["ROSTERSTATUS"]).try_cast("int").alias("roster_status"),
+            read_integer(raw["FROM_YEAR"]).try_cast("int").alias("from_year"),
+            read_integer(raw["TO_YEAR"]).try_cast("int").alias("to_year"),
+            read_integer(raw["TEAM_ID"]).alias("current_team_id"),
+            clean_text(raw["GAMES_PLAYED_FLAG"]).alias("games_played_flag"),
             first_last.alias("cleaned_display_first_last"),
-            clean_text(_field(r, "TEAM_ABBREVIATION")).alias("team_abbreviation"),
-            clean_text(_field(r, "TEAM_CITY")).alias("team_city"),
-            clean_text(_field(r, "TEAM_NAME")).alias("team_name"),
-            player_id.cast("string").alias("key_text"),
-            _null_key(r, spec).alias("null_key"),
-        )
-    values = {}
+            clean_text(raw["TEAM_ABBREVIATION"]).alias("team_abbreviation"),
+            clean_text(raw["TEAM_CITY"]).alias("team_city"),
+            clean_text(raw["TEAM_NAME"]).alias("team_name"),
+        ]
+    out = []
     for h in CAREER_HEADERS:
         if h == "LEAGUE_ID":
-            values[h] = normalize_code(clean_text(_field(r, h)))
+            value = normalize_code(clean_text(raw[h]))
         elif h in spec.float_fields:
-            values[h] = read_double(_field(r, h))
+            value = read_double(raw[h])
         elif h in ("PLAYER_ID", "TEAM_ID"):
-            values[h] = _int(r, h)
+            value = read_integer(raw[h])
         else:
-            values[h] = _int(r, h, "int")
-    key = [values["PLAYER_ID"].cast("string"), values["LEAGUE_ID"], values["TEAM_ID"].cast("string")]
-    key_text = F.when(values["PLAYER_ID"].isNotNull() & values["LEAGUE_ID"].isNotNull()
-                      & values["TEAM_ID"].isNotNull(), F.concat_ws("|", *key))
-    return F.struct(pos, *[v.alias(h.lower()) for h, v in values.items()],
-                    key_text.alias("key_text"), _null_key(r, spec).alias("null_key"))
-
-
-def _null_key(r: Column, spec: SourceSpec) -> Column:
-    """A key part is NULL when missing, or for a code when blank after cleaning."""
-    parts = [clean_text(_field(r, h)).isNull() if h == spec.code_field else is_missing(_field(r, h))
-             for h in spec.key_fields]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out | p
+            value = read_integer(raw[h]).try_cast("int")
+        out.append(value.alias(h.lower()))
     return out
 
 
-def value_rejects(r: Column, spec: SourceSpec) -> Column:
-    """Rejected values of one good raw row: integer, number and code problems."""
-    items = []
-    for header, required in spec.int_fields:
-        items.append((header, integer_reject(_field(r, header), required), "int"))
-    for header in spec.float_fields:
-        items.append((header, double_reject(_field(r, header)), "float"))
+def _key_columns(spec: SourceSpec) -> list[Column]:
+    """Key text (NULL when a part is NULL) and whether a raw key part is missing."""
+    if spec.name == "roster":
+        key_text = F.col("player_id").cast("string")
+    else:
+        parts = [F.col("player_id"), F.col("league_id"), F.col("team_id")]
+        key_text = F.when(reduce(lambda a, b: a & b, [p.isNotNull() for p in parts]),
+                          F.concat_ws("|", *[p.cast("string") for p in parts]))
+    missing = [clean_text(F.col(_raw(h))).isNull() if h == spec.code_field
+               else is_missing(F.col(_raw(h))) for h in spec.key_fields]
+    return [key_text.alias("key_text"), reduce(lambda a, b: a | b, missing).alias("null_key")]
+
+
+def _checked_fields(spec: SourceSpec) -> list[tuple[str, str, bool]]:
+    """(header, kind, required) of every value that is read and may be rejected."""
+    fields = [(h, "int", req) for h, req in spec.int_fields]
+    fields += [(h, "float", False) for h in spec.float_fields]
     if spec.code_field:
-        items.append((spec.code_field, F.when(clean_text(_field(r, spec.code_field)).isNull(),
-                                              F.lit("required_missing")), "code"))
-    structs = [F.struct(r["row_position"].alias("row_position"), F.lit(h).alias("field"),
-                        _field(r, h).alias("value"), reason.alias("reason"), F.lit(kind).alias("kind"))
-               for h, reason, kind in items]
-    return F.filter(F.array(*structs), lambda x: x["reason"].isNotNull())
+        fields.append((spec.code_field, "code", True))
+    return fields
+
+
+def _reject_reason(kind: Column, required: Column, value: Column) -> Column:
+    """Why a raw value is rejected, or NULL; one expression for every field."""
+    missing = is_missing(value)
+    return (F.when((kind == "code") & clean_text(value).isNull(), F.lit("required_missing"))
+            .when(kind == "code", F.lit(None).cast("string"))
+            .when(missing & required, F.lit("required_missing"))
+            .when(missing, F.lit(None).cast("string"))
+            .when((kind == "int") & read_integer(value).isNull(), F.lit("not_integer"))
+            .when((kind == "float") & read_double(value).isNull(), F.lit("not_number")))
+
+
+def _has_reject(spec: SourceSpec) -> Column:
+    flags = []
+    for header, kind, required in _checked_fields(spec):
+        raw = F.col(_raw(header))
+        if kind == "int":
+            flags.append(integer_reject(raw, required).isNotNull())
+        elif kind == "float":
+            flags.append(double_reject(raw).isNotNull())
+        else:
+            flags.append(clean_text(raw).isNull())
+    return reduce(lambda a, b: a | b, flags).alias("has_reject")
+
+
+def value_rejects(rows: DataFrame, spec: SourceSpec) -> DataFrame:
+    """One row per rejected value of good raw rows: field, untrimmed value, reason, kind.
+
+    Each row's checked values are first unpivoted to (field, kind, value), so
+    the reject rule is a single expression evaluated once per value.
+    """
+    pairs = F.array(*[F.struct(F.lit(h).alias("field"), F.lit(kind).alias("kind"),
+                               F.lit(required).alias("required"), F.col(_raw(h)).alias("value"))
+                      for h, kind, required in _checked_fields(spec)])
+    values = rows.select("request_id", "row_position", F.inline(pairs))
+    reason = _reject_reason(F.col("kind"), F.col("required"), F.col("value"))
+    return (values.select("request_id", "row_position", "field", "value",
+                          reason.alias("reason"), "kind")
+            .where(F.col("reason").isNotNull()))
 
 
 _COLUMN_CACHE: dict = {}
 
 
-def _row_columns(spec: SourceSpec) -> tuple[Column, Column]:
-    """The per-row typing and reject expressions of an endpoint.
+def _row_columns(spec: SourceSpec) -> tuple[list[Column], list[Column]]:
+    """Typing, key and reject-flag expressions of an endpoint.
 
-    They are large, so they are built once per application and reused by
-    every plan instead of being rebuilt on the Python side each time.
+    They are large, so they are built once per application and reused by every
+    plan instead of being rebuilt on the Python side each time.
     """
     key = (spec.name, SparkSession.getActiveSession().sparkContext.applicationId)
     if key not in _COLUMN_CACHE:
-        _COLUMN_CACHE[key] = (
-            F.flatten(F.transform("good", lambda r: value_rejects(r, spec))),
-            F.transform("good", lambda r: typed_record(r, spec)))
+        _COLUMN_CACHE[key] = (_typed_columns(spec), [*_key_columns(spec), _has_reject(spec)])
     return _COLUMN_CACHE[key]
 
 
 def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None) -> DataFrame:
-    """Request rows with typed rows, rejects, the first failing check and ``clean``."""
-    frame = request_frame(replies, spec, row_limit)
-    frame = frame.withColumns({
-        "good": F.filter("recs", lambda r: r["problem"].isNull()),
-        "any_problem": F.exists("recs", lambda r: r["problem"].isNotNull())})
-    rejects, typed = _row_columns(spec)
-    frame = frame.withColumns({"rejects": rejects, "typed": typed})
-    keys = F.transform("typed", lambda t: t["key_text"])
-    frame = frame.withColumn("repeated_key", F.size(F.array_distinct(keys)) < F.size(keys))
-    n_rows = F.size("rows")
+    """One row per raw row of each request (one placeholder row for a request
+    without rows), with typed values, rejects and the request's verdict:
+    ``reason`` (first failing check) and ``clean``."""
+    final = final_replies(replies)
+    checked = check_headers(select_sets(final, spec), spec)
+    h = F.col("headers")
+    n = F.size(h)
+    rows = F.col("rows") if row_limit is None else F.slice("rows", 1, row_limit)
+    positions = {}
+    for header in _headers_used(spec):
+        from_end = F.array_position(F.reverse(h), F.lit(header))
+        positions[f"pos_{header}"] = F.when(from_end > 0, n + 1 - from_end).otherwise(F.lit(0))
+    request_cols = ["request_id", *_request_columns(spec), "final_reply_id", "received_at",
+                    "outcome", "status", "findings", "drift_error"]
+    staged = checked.select(*request_cols, n.alias("n_headers"),
+                            *[c.cast("int").alias(k) for k, c in positions.items()],
+                            F.when(is_explodable(), rows).alias("_rows"))
+    exploded = staged.select(*request_cols, "n_headers", *positions.keys(),
+                             F.posexplode_outer("_rows").alias("_pos", "_element"))
+    exploded = exploded.withColumn("_cells", as_array(F.col("_element")))
+    problem = (F.when(F.col("_pos").isNull(), F.lit(None).cast("string"))
+               .when(F.col("_cells").isNull(), F.lit("not_a_list"))
+               .when(F.size("_cells") != F.col("n_headers"), F.lit("wrong_width")))
+    good = F.col("_pos").isNotNull() & problem.isNull()
+    raw_cols = [F.when(good & (F.col(f"pos_{hd}") > 0),
+                       cell_text(F.element_at("_cells", F.col(f"pos_{hd}")))).alias(_raw(hd))
+                for hd in _headers_used(spec)]
+    cells = exploded.select(
+        *request_cols, (F.col("_pos") + 1).cast("int").alias("row_position"),
+        problem.alias("problem"), good.alias("good"), *raw_cols)
+    typed_cols, key_cols = _row_columns(spec)
+    typed = cells.select("*", *typed_cols)
+    typed = typed.select("*", *key_cols)
+
+    w = Window.partitionBy("request_id")
+    flagged = typed.select(
+        "*",
+        F.max(F.col("problem").isNotNull()).over(w).alias("any_problem"),
+        F.max(F.col("good") & F.col("has_reject")).over(w).alias("any_reject"),
+        F.count("row_position").over(w).alias("n_elements"),
+        (F.size(F.collect_set(F.when(F.col("good"), F.col("key_text"))).over(w))
+         < F.count(F.when(F.col("good"), F.col("key_text"))).over(w)).alias("repeated_key"))
     ok = F.col("outcome") == "ok"
     empty_ok = F.lit(spec.empty_payload_ok)
     reason = (
@@ -145,58 +229,26 @@ def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = N
         .when(F.col("status") == "missing", F.lit("set_missing"))
         .when(F.col("drift_error"), F.lit("shape_error"))
         .when(F.col("any_problem"), F.lit("bad_row"))
-        .when(F.size("rejects") > 0, F.lit("bad_value"))
-        .when((n_rows == 0) & ~empty_ok, F.lit("empty_rowset"))
+        .when(F.col("any_reject"), F.lit("bad_value"))
+        .when((F.col("n_elements") == 0) & ~empty_ok, F.lit("empty_rowset"))
         .when(F.col("repeated_key"), F.lit("repeated_key")))
-    frame = frame.withColumn("reason", reason)
-    return frame.withColumn("clean", F.col("reason").isNull())
-
+    return flagged.withColumn("reason", reason).withColumn("clean", F.col("reason").isNull())
 
-def compact(frame: DataFrame, spec: SourceSpec) -> DataFrame:
-    """The per-request ingest result without reply bodies or raw records."""
-    return frame.select("request_id", *_request_columns(spec), "final_reply_id", "received_at",
-                        "outcome", "status", "reason", "clean", "typed")
 
+def request_rows(frame: DataFrame) -> DataFrame:
+    """One row per request (its first raw row, or its placeholder)."""
+    return frame.where(F.col("row_position").isNull() | (F.col("row_position") == 1))
 
-def _request_columns(spec: SourceSpec) -> list[str]:
-    return [c for c, _ in spec.request_columns] + ["league_code"]
 
-
-def generated(column: str) -> Column:
-    """An array column to feed a generator (explode, inline).
-
-    Generating from a bare column would let the optimizer infer a
-    ``size(column) > 0`` filter and push it down through the per-request
-    projections, inlining every derived column into it; the pass-through
-    ``when`` keeps the generator input an expression.
-    """
-    return F.when(F.col(column).isNotNull(), F.col(column))
-
-
-def keep_requests(frame: DataFrame, condition: Column, columns: list) -> DataFrame:
-    """Request rows meeting ``condition``, projected to ``columns``.
-
-    Rows are kept by generating a one-element array only when the condition
-    holds, instead of a Filter: the optimizer would push a Filter down through
-    the per-request projections and inline every derived column into it.
-    """
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return frame.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+def good_rows(frame: DataFrame) -> DataFrame:
+    """Good raw rows (no problem) of explodable requests."""
+    return frame.where(F.col("good"))
 
 
 def ingested_rows(frame: DataFrame, spec: SourceSpec) -> DataFrame:
     """Typed rows of clean requests, with request columns and the final reply time."""
-    rows = frame.select(
-        "request_id", *_request_columns(spec), F.col("received_at").alias("final_received_at"),
-        F.explode(F.when(F.col("clean"), F.col("typed"))).alias("t"))
-    return rows.select("request_id", *_request_columns(spec), "final_received_at", "t.*")
-
-
-ROSTER_ROW_COLUMNS = ["request_id", "row_position", "player_id", "display_first_last",
-                      "display_last_comma_first", "roster_status", "from_year", "to_year",
-                      "current_team_id", "games_played_flag", "source_season", "league_code"]
-CAREER_ROW_COLUMNS = (["request_id", "requested_player_id", "row_position"]
-                      + [h.lower() for h in CAREER_HEADERS])
+    return (frame.where(F.col("clean") & F.col("row_position").isNotNull())
+            .withColumnRenamed("received_at", "final_received_at"))
 
 
 def roster_rows(frame: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -211,25 +263,46 @@ def career_rows(frame: DataFrame, spec: SourceSpec) -> DataFrame:
 
 def quarantine(frame: DataFrame, spec: SourceSpec) -> DataFrame:
     """Requests an ingest leaves out, with the first failing check."""
-    return keep_requests(frame, ~F.col("clean"), [
-        F.lit(spec.name).alias("source"), "request_id", "final_reply_id", "reason"])
+    return request_rows(frame).where(~F.col("clean")).select(
+        F.lit(spec.name).alias("source"), "request_id", "final_reply_id", "reason")
 
 
 def clean_requests(frame: DataFrame, spec: SourceSpec) -> DataFrame:
     """Clean requests with request keys, final reply time and row count."""
-    return keep_requests(frame, F.col("clean"), [
+    return request_rows(frame).where(F.col("clean")).select(
         "request_id", *_request_columns(spec), "final_reply_id",
         F.col("received_at").alias("final_received_at"),
-        F.coalesce(F.size("typed"), F.lit(0)).alias("row_count"), "status"])
+        F.col("n_elements").alias("row_count"), "status")
 
 
-def is_explodable() -> Column:
-    """The set was found with valid headers and a row list."""
-    return F.coalesce((F.col("status") == "found") & ~F.col("drift_error"), F.lit(False))
+def compact(frame: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The ingest result without raw texts: typed rows and request verdicts."""
+    typed_names = [c for c in frame.columns if c in set(
+        ROSTER_ROW_COLUMNS + CAREER_ROW_COLUMNS + ["cleaned_display_first_last",
+                                                   "team_abbreviation", "team_city",
+                                                   "team_name", "key_text"])]
+    keep = ["request_id", *_request_columns(spec), "final_reply_id", "received_at", "outcome",
+            "status", "reason", "clean", "n_elements", "row_position"]
+    return frame.select(*dict.fromkeys(keep + typed_names))
+
+
+def generated(column: str) -> Column:
+    """An array column to feed a generator (explode, inline).
+
+    Generating from a bare column would let the optimizer infer a
+    ``size(column) > 0`` filter and push it down through the per-request
+    projections, inlining every derived column into it; the pass-through
+    ``when`` keeps the generator input an expression.
+    """
+    return F.when(F.col(column).isNotNull(), F.col(column))
 
 
-def exploded_good_rows(frame: DataFrame) -> DataFrame:
-    """Good raw rows (no problem) of explodable requests, with their typed values."""
-    return (frame.select("request_id", F.explode(
-        F.when(is_explodable(), F.arrays_zip("good", "typed"))).alias("z"))
-        .select("request_id", F.col("z.good").alias("raw"), F.col("z.typed").alias("t")))
+def keep_requests(frame: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Request rows meeting ``condition``, projected to ``columns``.
+
+    Rows are kept by generating a one-element array only when the condition
+    holds, instead of a Filter: the optimizer would push a Filter down through
+    the per-request projections and inline every derived column into it.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return frame.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from statline.operators import ingest as ing
 from statline.operators.dimensions import build_team_dimension, team_attribute_conflicts
@@ -125,17 +125,17 @@ def source_empty_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned text fields of good raw player-list rows."""
-    rows = ing.exploded_good_rows(_frame(spark, data_dir, ROSTER))
-    return rows.select("request_id", "t.row_position",
-                       F.col("t.cleaned_display_first_last").alias("display_first_last"),
-                       "t.display_last_comma_first", "t.team_city", "t.team_name",
-                       "t.team_abbreviation", "t.games_played_flag")
+    rows = ing.good_rows(_frame(spark, data_dir, ROSTER))
+    return rows.select("request_id", "row_position",
+                       F.col("cleaned_display_first_last").alias("display_first_last"),
+                       "display_last_comma_first", "team_city", "team_name",
+                       "team_abbreviation", "games_played_flag")
 
 
 def _rejects(spark: SparkSession, data_dir: str, spec: SourceSpec, kind: str) -> DataFrame:
-    frame = _frame(spark, data_dir, spec)
-    return frame.select("request_id", F.inline(F.when(
-        ing.is_explodable(), F.filter("rejects", lambda r: r["kind"] == kind))))
+    rejected = ing.value_rejects(ing.good_rows(_frame(spark, data_dir, spec)), spec)
+    return rejected.where(F.col("kind") == kind).select(
+        "request_id", "row_position", "field", "value", "reason")
 
 
 def coerce_int_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +152,9 @@ def coerce_float_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_code_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """League code of good raw career rows, single digits padded."""
-    rows = ing.exploded_good_rows(_frame(spark, data_dir, CAREER))
-    return rows.select("request_id", "t.row_position", "t.league_id", F.when(
-        F.col("t.league_id").isNull(), F.lit("required_missing")).alias("problem"))
+    rows = ing.good_rows(_frame(spark, data_dir, CAREER))
+    return rows.select("request_id", "row_position", "league_id", F.when(
+        F.col("league_id").isNull(), F.lit("required_missing")).alias("problem"))
 
 
 def roster_ingest_rows(spark: SparkSession, data_dir: str, row_limit: int | None = None,
@@ -238,78 +238,76 @@ def latest_career_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, required columns absent from any good raw row."""
     def one(spec: SourceSpec) -> DataFrame:
-        frame = _frame(spark, data_dir, spec)
+        frame = ing.request_frame(read_replies(spark, data_dir, spec), spec)
         required = F.array(*[F.lit(c) for c in spec.required])
-        absent = F.array_distinct(F.flatten(F.transform("good", lambda r: F.filter(
+        good = F.filter("recs", lambda r: r["problem"].isNull())
+        absent = F.array_distinct(F.flatten(F.transform(good, lambda r: F.filter(
             required, lambda c: ~F.map_contains_key(r["record"], c)))))
         return frame.select(F.lit(spec.name).alias("source"), "request_id", F.explode(
-            F.when(ing.is_explodable() & (F.size("good") > 0), absent)).alias("column_name"))
+            F.when(ing.is_explodable() & (F.size(good) > 0), absent)).alias("column_name"))
     return _both(one)
 
 
+def _no_problem_rows(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
+    """Good rows of requests none of whose elements has a problem."""
+    frame = _frame(spark, data_dir, spec)
+    return frame.where(F.col("good") & ~F.col("any_problem"))
+
+
 def validate_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, rows with a NULL key part: count and first five positions."""
     def one(spec: SourceSpec) -> DataFrame:
-        frame = _frame(spark, data_dir, spec)
-        nulls = F.filter("typed", lambda t: t["null_key"])
-        stats = F.struct(F.size(nulls).cast("bigint").alias("null_rows"),
-                         F.slice(F.transform(nulls, lambda t: t["row_position"]), 1, 5)
-                         .alias("first_positions"))
-        keep = ing.is_explodable() & ~F.col("any_problem") & F.exists("typed", lambda t: t["null_key"])
-        return frame.select(F.lit(spec.name).alias("source"), "request_id",
-                            F.inline(F.when(keep, F.array(stats))))
+        rows = _no_problem_rows(spark, data_dir, spec).where(F.col("null_key"))
+        # Grouping by request_id reuses the partitioning of the ingest: no shuffle.
+        return rows.groupBy("request_id").agg(
+            F.count(F.lit(1)).alias("null_rows"),
+            F.slice(F.sort_array(F.collect_list("row_position")), 1, 5).alias("first_positions"),
+        ).select(F.lit(spec.name).alias("source"), "request_id", "null_rows", "first_positions")
     return _both(one)
 
 
 def validate_duplicate_keys(spark: SparkSession, data_dir: str, listed: int = 5) -> DataFrame:
     """Per request, the first repeated keys in order of first appearance."""
     def one(spec: SourceSpec) -> DataFrame:
-        frame = _frame(spark, data_dir, spec)
-        keys = F.filter(F.transform("typed", lambda t: F.struct(
-            t["key_text"].alias("k"), t["row_position"].alias("p"))), lambda x: x["k"].isNotNull())
-        frame = frame.withColumn("_keys", keys)
-        distinct = F.array_distinct(F.transform("_keys", lambda x: x["k"]))
-        counted = F.transform(distinct, lambda d: F.struct(
-            d.alias("key_text"),
-            F.size(F.filter("_keys", lambda x: x["k"] == d)).cast("bigint").alias("occurrences"),
-            F.element_at(F.filter("_keys", lambda x: x["k"] == d), 1)["p"].alias("first_position")))
-        repeated = F.slice(F.filter(counted, lambda c: c["occurrences"] > 1), 1, listed)
-        keep = ing.is_explodable() & ~F.col("any_problem")
-        return frame.select(F.lit(spec.name).alias("source"), "request_id",
-                            F.inline(F.when(keep, repeated)))
+        rows = _no_problem_rows(spark, data_dir, spec).where(F.col("key_text").isNotNull())
+        keys = (rows.groupBy("request_id", "key_text")
+                .agg(F.count(F.lit(1)).alias("occurrences"),
+                     F.min("row_position").alias("first_position"))
+                .where(F.col("occurrences") > 1))
+        order = Window.partitionBy("request_id").orderBy("first_position")
+        return (keys.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= listed)
+                .select(F.lit(spec.name).alias("source"), "request_id", "key_text",
+                        "occurrences", "first_position"))
     return _both(one)
 
 
 def validate_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-list requests whose valid reply lists nobody."""
-    frame = _frame(spark, data_dir, ROSTER)
-    return ing.keep_requests(frame, ing.is_explodable() & (F.size("rows") == 0),
-                             ["request_id", "season", "league_code"])
+    frame = ing.request_rows(_frame(spark, data_dir, ROSTER))
+    return frame.where(ing.is_explodable() & (F.col("n_elements") == 0)).select(
+        "request_id", "season", "league_code")
 
 
 def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-fatal finding of an ingest, one row each, in one pass per endpoint."""
+    """Every non-fatal finding of an ingest, one row each."""
     parts = []
     for spec in (ROSTER, CAREER):
         frame = _frame(spark, data_dir, spec)
-        unknown = F.transform(
-            F.filter(F.coalesce("findings", F.array()), lambda f: f["severity"] == "warning"),
-            lambda f: F.struct(F.lit("unknown_column").alias("kind"),
-                               f["column_name"].alias("detail")))
-        found = [unknown]
+        requests = ing.request_rows(frame)
+        unknown = (requests.select("request_id", F.explode(ing.generated("findings")).alias("f"))
+                   .where(F.col("f.severity") == "warning")
+                   .select(F.lit(spec.name).alias("source"), "request_id",
+                           F.lit("unknown_column").alias("kind"),
+                           F.col("f.column_name").alias("detail")))
+        parts.append(unknown)
         if spec.empty_payload_ok:
-            found.append(F.when(F.col("status") == "empty_payload", F.array(F.struct(
-                F.lit("empty_payload").alias("kind"), F.lit(None).cast("string").alias("detail")))))
+            parts.append(requests.where(F.col("status") == "empty_payload").select(
+                F.lit(spec.name).alias("source"), "request_id",
+                F.lit("empty_payload").alias("kind"), F.lit(None).cast("string").alias("detail")))
         if spec.name == "career":
-            mismatched = F.filter(F.coalesce(F.when(F.col("clean"), F.col("typed")), F.array()),
-                                  lambda t: t["player_id"] != F.col("requested_player_id"))
-            found.append(F.transform(mismatched, lambda t: F.struct(
-                F.lit("id_mismatch").alias("kind"),
-                F.format_string("career endpoint for player_id=%d returned PLAYER_ID=%d",
-                                F.col("requested_player_id"), t["player_id"]).alias("detail"))))
-        everything = F.flatten(F.filter(F.array(*found), lambda a: a.isNotNull()))
-        parts.append(frame.select(F.lit(spec.name).alias("source"), "request_id",
-                                  F.inline(everything)))
+            parts.append(_mismatches(ing.career_rows(frame, spec)).select(
+                F.lit(spec.name).alias("source"), "request_id",
+                F.lit("id_mismatch").alias("kind"), F.col("warning").alias("detail")))
     return _union(parts)
 
 
