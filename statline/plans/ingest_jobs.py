@@ -170,14 +170,27 @@ def career_ingest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.career_rows(_frame(spark, data_dir, CAREER), CAREER)
 
 
+class NoPlayersListed(RuntimeError):
+    """No clean player-list request lists a player: nothing can be published."""
+
+
 def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed player rows of clean player-list requests."""
-    return roster_ingest_rows(spark, data_dir).select(*ing.ROSTER_ROW_COLUMNS)
+    """Typed player rows of clean player-list requests, written once.
+
+    The rows are checkpointed to the shared folder (one write, lineage cut),
+    and the job fails when no clean request lists a player.
+    """
+    work_root(spark)
+    rows = roster_ingest_rows(spark, data_dir).select(*ing.ROSTER_ROW_COLUMNS).checkpoint()
+    if rows.isEmpty():
+        raise NoPlayersListed(f"no clean player-list request lists a player in {data_dir}")
+    return rows
 
 
 def career_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed career-total rows of clean career requests."""
-    return career_ingest_rows(spark, data_dir).select(*ing.CAREER_ROW_COLUMNS)
+    """Typed career-total rows of clean career requests, written once."""
+    work_root(spark)
+    return career_ingest_rows(spark, data_dir).select(*ing.CAREER_ROW_COLUMNS).checkpoint()
 
 
 def limit_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@
 3. Derive the source tables (players, teams, career totals) and stage them in
    a new, not yet visible snapshot.
 4. Gate on the staged tables: players present, no NULL keys, no repeated
-   keys, every career player listed. A failed gate publishes nothing.
+   keys, every career player listed (and no constraint violation, which
+   those gates imply). A failed gate publishes nothing. Quarantined requests
+   are written beside the staged tables for reprocessing.
 5. Commit the snapshot, making all three tables current together.
 6. Run the fifteen-check suite on what was published, against the sources.
 """
@@ -19,7 +21,8 @@ from statline.operators import ingest as ing
 from statline.operators.dimensions import build_team_dimension
 from statline.operators.latest import (latest_career_rows, latest_player_rows, star_career,
                                        star_players)
-from statline.operators.quality import check_suite, gate, key_profile, orphan_child_rows
+from statline.operators.quality import (check_suite, gate, key_profile, orphan_child_rows,
+                                        sink_constraints)
 from statline.plans.store import SnapshotStore
 from statline.sources.tables import read_replies, read_star
 from statline.spec import CAREER, ROSTER, STAR_TABLES, TABLES
@@ -57,6 +60,9 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, store: SnapshotStore
 
     roster = ing.ingest_frame(read_replies(spark, data_dir, ROSTER), ROSTER)
     career = ing.ingest_frame(read_replies(spark, data_dir, CAREER), CAREER)
+    # Requests left out are kept apart, with their reasons, for reprocessing.
+    (ing.quarantine(roster, ROSTER).unionByName(ing.quarantine(career, CAREER))
+     .write.mode("errorifexists").parquet(f"{work}/quarantine"))
     latest_p = _stage(latest_player_rows(ing.roster_rows(roster, ROSTER)), f"{work}/latest_players")
     latest_c = _stage(latest_career_rows(ing.clean_requests(career, CAREER),
                                          ing.career_rows(career, CAREER), latest_p),
@@ -82,6 +88,10 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, store: SnapshotStore
         failed_gates.append("duplicate_keys")
     if fk_orphans > 0:
         failed_gates.append("foreign_keys")
+    # The four gates imply the star schema's constraints; check them as well,
+    # so nothing violating NOT NULL, primary or foreign keys is ever published.
+    if not failed_gates and not sink_constraints(source).isEmpty():
+        failed_gates.append("constraints")
 
     missing_career = (source["players"].select("player_id").distinct()
                       .join(source["career_totals_regular_season"].select("player_id"),

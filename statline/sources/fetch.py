@@ -217,3 +217,16 @@ def volume_summary(replies: DataFrame, spec: SourceSpec) -> DataFrame:
         (F.col("landed_rows") - F.col("replies")).alias("repeated_landings"),
         "ok_requests", "http_error_requests", "exhausted_requests", "incomplete_requests",
         "distinct_keys")
+
+
+class FetchFailed(RuntimeError):
+    """Raised once, after every request was tried, when any request failed."""
+
+
+def require_fetch_success(rollup: DataFrame) -> None:
+    """Fail the run when any request of any endpoint failed (rollup rows are few)."""
+    failed = [r for r in rollup.collect() if not r["passed"]]
+    if failed:
+        raise FetchFailed("; ".join(
+            f"{r['source']}: {r['failed_requests']} failed requests, e.g. {r['sample_keys']}"
+            for r in failed))

@@ -86,3 +86,33 @@ def test_stream_with_restart_equals_batch(spark, data_root):
         assert rows_of(job2.result()) == rows_of(batch_job(spark, data_dir))
         epochs = spark.read.parquet(f"{state}/touched").select("epoch").distinct().count()
         assert epochs >= 2
+
+
+def test_roster_ingest_fails_without_players(spark):
+    import pytest
+    from statline.plans.ingest_jobs import NoPlayersListed, roster_ingest
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up landed reply for the test: a clean reply whose list is empty.
+    body = ('{"resultSets": [{"name": "CommonAllPlayers", "headers": '
+            + str(list(ROSTER.required)).replace("'", '"') + ', "rowSet": []}]}')
+    spark.createDataFrame(
+        [(1, 1, "2024-25", "00", 1, 200, None, body, None)],
+        "reply_id bigint, request_id bigint, season string, league_code string, attempt int, "
+        "http_status int, retry_after string, body string, error string",
+    ).selectExpr("*", "timestamp'2026-10-01 00:00:00' as received_at",
+                 "timestamp'2026-10-01 00:00:01' as landed_at") \
+        .write.parquet(f"{folder}/roster_replies.parquet")
+    with pytest.raises(NoPlayersListed):
+        roster_ingest(spark, folder)
+
+
+def test_fetch_failures_fail_the_run(spark, data_root):
+    import pytest
+    from statline.plans.ingest_jobs import fetch_failure_rollup
+    from statline.sources.fetch import FetchFailed, require_fetch_success
+    rollup = fetch_failure_rollup(spark, f"{data_root}/sf0.01")
+    if all(r["passed"] for r in rollup.collect()):
+        require_fetch_success(rollup)
+    else:
+        with pytest.raises(FetchFailed):
+            require_fetch_success(rollup)
