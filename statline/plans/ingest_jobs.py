@@ -16,7 +16,7 @@ from statline.operators.latest import (latest_career_rows, latest_player_rows, s
                                        star_players)
 from statline.sources import fetch
 from statline.sources.resultsets import build_records, check_headers, select_sets
-from statline.session import work_root
+from statline.session import stage_table
 from statline.sources.tables import read_replies
 from statline.spec import CAREER, ROSTER, SourceSpec
 
@@ -72,11 +72,10 @@ def ingest_table(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFr
 
     Jobs that use an ingest result several times (winners and their rows,
     source tables and checks) read this instead of re-parsing the replies.
-    The checkpoint goes to the shared checkpoint folder, so it survives the
-    loss of an executor.
+    It is written once to the shared work folder, so it survives the loss of
+    an executor.
     """
-    work_root(spark)
-    return ing.compact(_frame(spark, data_dir, spec), spec).checkpoint()
+    return stage_table(ing.compact(_frame(spark, data_dir, spec), spec), f"ingest-{spec.name}")
 
 
 def resultset_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +176,11 @@ class NoPlayersListed(RuntimeError):
 def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed player rows of clean player-list requests, written once.
 
-    The rows are checkpointed to the shared folder (one write, lineage cut),
-    and the job fails when no clean request lists a player.
+    The rows are written once to the shared work folder and read back, and
+    the job fails when no clean request lists a player.
     """
-    work_root(spark)
-    rows = roster_ingest_rows(spark, data_dir).select(*ing.ROSTER_ROW_COLUMNS).checkpoint()
+    rows = stage_table(roster_ingest_rows(spark, data_dir).select(*ing.ROSTER_ROW_COLUMNS),
+                       "roster-rows")
     if rows.isEmpty():
         raise NoPlayersListed(f"no clean player-list request lists a player in {data_dir}")
     return rows
@@ -189,8 +188,8 @@ def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed career-total rows of clean career requests, written once."""
-    work_root(spark)
-    return career_ingest_rows(spark, data_dir).select(*ing.CAREER_ROW_COLUMNS).checkpoint()
+    return stage_table(career_ingest_rows(spark, data_dir).select(*ing.CAREER_ROW_COLUMNS),
+                       "career-rows")
 
 
 def limit_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,11 +326,12 @@ def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Source rows of the next refresh: latest players, their career rows, teams."""
     career = ingest_table(spark, data_dir, CAREER)
-    latest_p = latest_player_rows(
-        roster_ingest_rows(spark, data_dir, frame=ingest_table(spark, data_dir, ROSTER))
-    ).checkpoint()
-    latest_c = latest_career_rows(ing.clean_requests(career, CAREER),
-                                  ing.career_rows(career, CAREER), latest_p).checkpoint()
+    latest_p = stage_table(latest_player_rows(
+        roster_ingest_rows(spark, data_dir, frame=ingest_table(spark, data_dir, ROSTER))),
+        "latest-players")
+    latest_c = stage_table(latest_career_rows(ing.clean_requests(career, CAREER),
+                                              ing.career_rows(career, CAREER), latest_p),
+                           "latest-career")
     return {"players": star_players(latest_p),
             "teams": build_team_dimension(latest_p, latest_c),
             "career_totals_regular_season": star_career(latest_c)}

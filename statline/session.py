@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -44,3 +45,16 @@ def work_root(spark: SparkSession) -> str:
             "no shared work folder: set spark.checkpoint.dir or call "
             "SparkContext.setCheckpointDir before running jobs that write")
     return root.rstrip("/")
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint but computes the plan only once
+    (a checkpoint of an uncached plan computes it twice), and the written
+    table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
