@@ -4,9 +4,11 @@ A request's result depends on all of its attempts, and attempts may land late
 or twice, so results are kept per request and replaced whenever one of its
 attempts lands. Each micro-batch (epoch):
 
-1. lands its rows under ``landed/epoch=<n>``;
+1. lands its rows under ``landed/epoch=<n>/bucket=<b>``, the bucket being a
+   hash of the request id;
 2. takes the request ids it touched and re-ingests those requests from all
-   rows landed up to and including this epoch;
+   rows landed up to and including this epoch, reading only the buckets it
+   touched;
 3. writes the touched ids under ``touched/epoch=<n>`` and their current rows
    under ``results/epoch=<n>``.
 
@@ -20,7 +22,7 @@ itself counts one row per reply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from statline.operators import ingest as ing
@@ -28,19 +30,30 @@ from statline.spec import SourceSpec
 
 
 class StreamIngest:
-    def __init__(self, spark: SparkSession, spec: SourceSpec, state_root: str):
+    def __init__(self, spark: SparkSession, spec: SourceSpec, state_root: str,
+                 buckets: int = 64):
         self.spark = spark
         self.spec = spec
         self.root = state_root.rstrip("/")
+        self.buckets = buckets
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def _landed(self, epoch_id: int) -> DataFrame:
-        landed = self.spark.read.schema(
-            self.spec.reply_schema().add("epoch", "long")).parquet(f"{self.root}/landed")
-        return landed.where(F.col("epoch") <= epoch_id).drop("epoch")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("request_id"), F.lit(self.buckets)).cast("int")
+
+    def _landed(self, epoch_id: int, buckets: list[int]) -> DataFrame:
+        """Rows landed up to ``epoch_id`` in the given request-id buckets.
+
+        Both filters are on partition columns, so only those folders are read.
+        """
+        schema = (self.spec.reply_schema().add("epoch", T.LongType())
+                  .add("bucket", T.IntegerType()))
+        landed = self.spark.read.schema(schema).parquet(f"{self.root}/landed")
+        return (landed.where((F.col("epoch") <= epoch_id) & F.col("bucket").isin(buckets))
+                .drop("epoch", "bucket"))
 
     def rows_of(self, replies: DataFrame) -> DataFrame:
         frame = ing.ingest_frame(replies, self.spec)
@@ -50,11 +63,17 @@ class StreamIngest:
         return rows.select(*cols)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/landed/epoch={epoch_id}")
-        touched = batch.select("request_id").distinct()
+        # Landed rows are laid out by request-id bucket, then epoch, so a batch
+        # re-reads only the buckets it touched, not the whole history.
+        with_bucket = batch.withColumn("bucket", self._bucket())
+        (with_bucket.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/landed/epoch={epoch_id}"))
+        touched = with_bucket.select("request_id", "bucket").distinct()
         touched.write.mode("overwrite").parquet(f"{self.root}/touched/epoch={epoch_id}")
         touched = self.spark.read.parquet(f"{self.root}/touched/epoch={epoch_id}")
-        replies = self._landed(epoch_id).join(touched, "request_id", "left_semi")
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        replies = (self._landed(epoch_id, buckets)
+                   .join(touched.drop("bucket", "epoch"), "request_id", "left_semi"))
         self.rows_of(replies).write.mode("overwrite").parquet(
             f"{self.root}/results/epoch={epoch_id}")
 
