@@ -2,7 +2,8 @@
 
 1. Ingest both reply tables and keep each player's latest clean request and
    the career rows of that player's latest clean career request.
-2. Stage those rows once, so later steps read them instead of re-ingesting.
+2. Stage the ingest results and those rows once, so later steps read them
+   instead of re-ingesting.
 3. Derive the source tables (players, teams, career totals) and stage them in
    a new, not yet visible snapshot.
 4. Gate on the staged tables: players present, no NULL keys, no repeated
@@ -58,8 +59,11 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, store: SnapshotStore
     sid = store.new_snapshot_id()
     work = f"{store.root}/snapshots/{sid}/_work"
 
-    roster = ing.ingest_frame(read_replies(spark, data_dir, ROSTER), ROSTER)
-    career = ing.ingest_frame(read_replies(spark, data_dir, CAREER), CAREER)
+    # Each endpoint is ingested once; every later step reads the staged result.
+    roster = _stage(ing.compact(ing.ingest_frame(read_replies(spark, data_dir, ROSTER), ROSTER),
+                                ROSTER), f"{work}/roster_ingest")
+    career = _stage(ing.compact(ing.ingest_frame(read_replies(spark, data_dir, CAREER), CAREER),
+                                CAREER), f"{work}/career_ingest")
     # Requests left out are kept apart, with their reasons, for reprocessing.
     (ing.quarantine(roster, ROSTER).unionByName(ing.quarantine(career, CAREER))
      .write.mode("errorifexists").parquet(f"{work}/quarantine"))
