@@ -323,6 +323,21 @@ def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and typed rows per endpoint and verdict ('clean' or the
+    quarantine reason): what an ingest run reports about itself."""
+    parts = []
+    for spec in (ROSTER, CAREER):
+        requests = ing.request_rows(_frame(spark, data_dir, spec))
+        verdict = F.coalesce(F.col("reason"), F.lit("clean"))
+        parts.append(requests.groupBy(verdict.alias("verdict")).agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum(F.when(F.col("clean"), F.col("n_elements")).otherwise(F.lit(0)))
+            .cast("bigint").alias("typed_rows"))
+            .select(F.lit(spec.name).alias("source"), "verdict", "requests", "typed_rows"))
+    return _union(parts)
+
+
 def star_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Source rows of the next refresh: latest players, their career rows, teams."""
     career = ingest_table(spark, data_dir, CAREER)

@@ -186,3 +186,15 @@ def test_clean_text_and_empty_lists(spark, case):
                     "TEAM_ABBREVIATION", "GAMES_PLAYED_FLAG")]))
     assert rows_of(jobs.clean_text_columns(spark, data_dir)) == _sorted(texts)
     assert rows_of(jobs.validate_not_empty(spark, data_dir)) == _sorted(empty_lists)
+
+
+def test_ingest_summary(spark, case):
+    data_dir, m = case
+    counts = {}
+    for src, reqs in m.items():
+        for r in reqs.values():
+            verdict = r["reason"] or "clean"
+            n, rows = counts.get((src, verdict), (0, 0))
+            counts[(src, verdict)] = (n + 1, rows + (len(r["typed"]) if r["reason"] is None else 0))
+    expected = [(src, v, n, rows) for (src, v), (n, rows) in counts.items()]
+    assert rows_of(jobs.ingest_summary(spark, data_dir)) == _sorted(expected)
