@@ -19,7 +19,7 @@ def no_aqe(spark):
 
 
 def test_ingest_has_one_shuffle_and_no_python(no_aqe, data_root):
-    plan = _plan(ingest_jobs.career_ingest(no_aqe, f"{data_root}/sf0.01"))
+    plan = _plan(ingest_jobs.career_ingest_rows(no_aqe, f"{data_root}/sf0.01"))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "hashpartitioning(request_id" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
