@@ -29,8 +29,6 @@ from statline.sources.fetch import final_replies
 from statline.sources.resultsets import build_records, check_headers, select_sets
 from statline.spec import CAREER_HEADERS, SourceSpec
 
-QUARANTINE_ORDER = ("fetch_failed", "empty_payload", "set_missing", "shape_error", "bad_row",
-                    "bad_value", "empty_rowset", "repeated_key")
 ROSTER_ROW_COLUMNS = ["request_id", "row_position", "player_id", "display_first_last",
                       "display_last_comma_first", "roster_status", "from_year", "to_year",
                       "current_team_id", "games_played_flag", "source_season", "league_code"]

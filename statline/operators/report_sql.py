@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports and checks.
+"""Independent SQL statements (DuckDB dialect) of the reports and checks.
 
 Each statement reads views named after the published tables (``players``,
 ``teams``, ``career_totals_regular_season``) and states what the matching

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -37,7 +37,6 @@ class SourceSpec:
     key_fields: tuple = ()          # headers forming the row key
     empty_payload_ok: bool = False  # an empty object body means "no rows"
     failure_key: str = "request_id"  # key named in failure samples
-    extra: dict = field(default_factory=dict)
 
     def reply_schema(self) -> T.StructType:
         fields = [T.StructField(n, t, True) for n, t in REPLY_COMMON[:3]]

@@ -1,4 +1,4 @@
-"""Reports, checks and constraints agree with their reference SQL in DuckDB."""
+"""Reports, checks and constraints agree with independent SQL run in DuckDB."""
 
 import pytest
 
@@ -62,3 +62,16 @@ def test_approximate_summary_is_close(spark, data_root):
             assert abs(approx[metric] - value) <= 0.02 * value
         else:
             assert approx[metric] == value
+
+
+def test_suite_gate_names_every_failed_check(spark, data_root):
+    from statline.operators.quality import CheckFailed, raise_on_failures
+    from statline.plans.report_jobs import check_suite
+    suite = check_suite(spark, f"{data_root}/sf0.01")
+    failed = [r["name"] for r in suite.collect() if not r["passed"]]
+    if not failed:
+        raise_on_failures(suite)
+        return
+    with pytest.raises(CheckFailed) as caught:
+        raise_on_failures(suite)
+    assert all(name in str(caught.value) for name in failed)
