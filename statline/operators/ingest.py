@@ -163,39 +163,22 @@ def value_rejects(rows: DataFrame, spec: SourceSpec) -> DataFrame:
 _COLUMN_CACHE: dict = {}
 
 
-def _row_columns(spec: SourceSpec) -> tuple[list[Column], list[Column]]:
-    """Typing, key and reject-flag expressions of an endpoint.
+def _ingest_columns(spec: SourceSpec, row_limit: int | None) -> dict:
+    """Every column expression of the ingest plan of an endpoint.
 
     They are large, so they are built once per application and reused by every
     plan instead of being rebuilt on the Python side each time.
     """
-    key = (spec.name, SparkSession.getActiveSession().sparkContext.applicationId)
-    if key not in _COLUMN_CACHE:
-        _COLUMN_CACHE[key] = (_typed_columns(spec), [*_key_columns(spec), _has_reject(spec)])
-    return _COLUMN_CACHE[key]
-
-
-def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None) -> DataFrame:
-    """One row per raw row of each request (one placeholder row for a request
-    without rows), with typed values, rejects and the request's verdict:
-    ``reason`` (first failing check) and ``clean``."""
-    final = final_replies(replies)
-    checked = check_headers(select_sets(final, spec), spec)
+    key = (spec.name, row_limit, SparkSession.getActiveSession().sparkContext.applicationId)
+    if key in _COLUMN_CACHE:
+        return _COLUMN_CACHE[key]
     h = F.col("headers")
     n = F.size(h)
-    rows = F.col("rows") if row_limit is None else F.slice("rows", 1, row_limit)
     positions = {}
     for header in _headers_used(spec):
         from_end = F.array_position(F.reverse(h), F.lit(header))
         positions[f"pos_{header}"] = F.when(from_end > 0, n + 1 - from_end).otherwise(F.lit(0))
-    request_cols = ["request_id", *_request_columns(spec), "final_reply_id", "received_at",
-                    "outcome", "status", "findings", "drift_error"]
-    staged = checked.select(*request_cols, n.alias("n_headers"),
-                            *[c.cast("int").alias(k) for k, c in positions.items()],
-                            F.when(is_explodable(), rows).alias("_rows"))
-    exploded = staged.select(*request_cols, "n_headers", *positions.keys(),
-                             F.posexplode_outer("_rows").alias("_pos", "_element"))
-    exploded = exploded.withColumn("_cells", as_array(F.col("_element")))
+    rows = F.col("rows") if row_limit is None else F.slice("rows", 1, row_limit)
     problem = (F.when(F.col("_pos").isNull(), F.lit(None).cast("string"))
                .when(F.col("_cells").isNull(), F.lit("not_a_list"))
                .when(F.size("_cells") != F.col("n_headers"), F.lit("wrong_width")))
@@ -203,21 +186,13 @@ def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = N
     raw_cols = [F.when(good & (F.col(f"pos_{hd}") > 0),
                        cell_text(F.element_at("_cells", F.col(f"pos_{hd}")))).alias(_raw(hd))
                 for hd in _headers_used(spec)]
-    cells = exploded.select(
-        *request_cols, (F.col("_pos") + 1).cast("int").alias("row_position"),
-        problem.alias("problem"), good.alias("good"), *raw_cols)
-    typed_cols, key_cols = _row_columns(spec)
-    typed = cells.select("*", *typed_cols)
-    typed = typed.select("*", *key_cols)
-
     w = Window.partitionBy("request_id")
-    flagged = typed.select(
-        "*",
+    flags = [
         F.max(F.col("problem").isNotNull()).over(w).alias("any_problem"),
         F.max(F.col("good") & F.col("has_reject")).over(w).alias("any_reject"),
         F.count("row_position").over(w).alias("n_elements"),
         (F.size(F.collect_set(F.when(F.col("good"), F.col("key_text"))).over(w))
-         < F.count(F.when(F.col("good"), F.col("key_text"))).over(w)).alias("repeated_key"))
+         < F.count(F.when(F.col("good"), F.col("key_text"))).over(w)).alias("repeated_key")]
     ok = F.col("outcome") == "ok"
     empty_ok = F.lit(spec.empty_payload_ok)
     reason = (
@@ -230,7 +205,36 @@ def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = N
         .when(F.col("any_reject"), F.lit("bad_value"))
         .when((F.col("n_elements") == 0) & ~empty_ok, F.lit("empty_rowset"))
         .when(F.col("repeated_key"), F.lit("repeated_key")))
-    return flagged.withColumn("reason", reason).withColumn("clean", F.col("reason").isNull())
+    _COLUMN_CACHE[key] = {
+        "staged": [n.alias("n_headers"), *[c.cast("int").alias(k) for k, c in positions.items()],
+                   F.when(is_explodable(), rows).alias("_rows")],
+        "positions": list(positions),
+        "explode": F.posexplode_outer("_rows").alias("_pos", "_element"),
+        "cells": as_array(F.col("_element")),
+        "rows": [(F.col("_pos") + 1).cast("int").alias("row_position"), problem.alias("problem"),
+                 good.alias("good"), *raw_cols],
+        "typed": _typed_columns(spec),
+        "keys": [*_key_columns(spec), _has_reject(spec)],
+        "flags": flags,
+        "reason": reason,
+    }
+    return _COLUMN_CACHE[key]
+
+
+def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None) -> DataFrame:
+    """One row per raw row of each request (one placeholder row for a request
+    without rows), with typed values, rejects and the request's verdict:
+    ``reason`` (first failing check) and ``clean``."""
+    cols = _ingest_columns(spec, row_limit)
+    checked = check_headers(select_sets(final_replies(replies), spec), spec)
+    request_cols = ["request_id", *_request_columns(spec), "final_reply_id", "received_at",
+                    "outcome", "status", "findings", "drift_error"]
+    staged = checked.select(*request_cols, *cols["staged"])
+    exploded = staged.select(*request_cols, "n_headers", *cols["positions"], cols["explode"])
+    exploded = exploded.withColumn("_cells", cols["cells"])
+    typed = exploded.select(*request_cols, *cols["rows"]).select("*", *cols["typed"])
+    flagged = typed.select("*", *cols["keys"]).select("*", *cols["flags"])
+    return flagged.withColumn("reason", cols["reason"]).withColumn("clean", F.col("reason").isNull())
 
 
 def request_rows(frame: DataFrame) -> DataFrame:
