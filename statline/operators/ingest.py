@@ -34,8 +34,6 @@ ROSTER_ROW_COLUMNS = ["request_id", "row_position", "player_id", "display_first_
                       "current_team_id", "games_played_flag", "source_season", "league_code"]
 CAREER_ROW_COLUMNS = (["request_id", "requested_player_id", "row_position"]
                       + [h.lower() for h in CAREER_HEADERS])
-ROSTER_TEXT_FIELDS = ("DISPLAY_FIRST_LAST", "DISPLAY_LAST_COMMA_FIRST", "TEAM_CITY", "TEAM_NAME",
-                      "TEAM_ABBREVIATION", "GAMES_PLAYED_FLAG")
 
 
 def request_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None,
