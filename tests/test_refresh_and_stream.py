@@ -116,3 +116,13 @@ def test_fetch_failures_fail_the_run(spark, data_root):
     else:
         with pytest.raises(FetchFailed):
             require_fetch_success(rollup)
+
+
+def test_typed_write_keeps_schema_for_empty_input(spark):
+    from statline.plans.store import typed_write_roundtrip
+    from statline.spec import PLAYERS
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/players"
+    empty = spark.createDataFrame([], PLAYERS.schema)
+    back = typed_write_roundtrip(spark, empty, "players", folder)
+    assert back.count() == 0
+    assert back.schema == PLAYERS.schema
