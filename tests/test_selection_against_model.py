@@ -2,9 +2,12 @@
 
 from collections import defaultdict
 
+import duckdb
+
 import pytest
 
 from statline.plans import ingest_jobs as jobs
+from statline.plans import report_jobs as jobs_reports
 from tests import reply_model as model
 from tests.conftest import _norm, rows_of
 
@@ -147,3 +150,49 @@ def test_retry_wait_schedule(spark, case):
             assert not g["from_header"] and base <= g["wait_seconds"] <= base + 0.25
         else:
             assert g["from_header"] and g["wait_seconds"] == want
+
+
+def _source_players(m):
+    out = {}
+    for pid, (_, rid, i, t) in _latest_players(m).items():
+        req = m["roster"][rid]["outcome"]["request"]
+        out[pid] = (t["display_first_last"], t["display_last_comma_first"], t["roster_status"],
+                    t["from_year"], t["to_year"], t["current_team_id"], t["games_played_flag"],
+                    req["season"])
+    return out
+
+
+def test_snapshot_key_diff(spark, case):
+    data_dir, m = case
+    src = _source_players(m)
+    published = defaultdict(set)
+    con = duckdb.connect()
+    for row in con.execute(f"SELECT * FROM '{data_dir}/players.parquet'").fetchall():
+        published[row[0]].add(tuple(row[1:]))
+    expected = []
+    for pid in set(src) | set(published):
+        if pid not in published:
+            expected.append((pid, "added"))
+        elif pid not in src:
+            expected.append((pid, "removed"))
+        elif len(published[pid]) > 1:
+            expected.append((pid, "duplicate"))
+        elif next(iter(published[pid])) != src[pid]:
+            expected.append((pid, "changed"))
+    assert rows_of(jobs_reports.snapshot_key_diff(spark, data_dir)) == _sorted(expected)
+
+
+def test_row_count_and_reconciliation(spark, case):
+    data_dir, m = case
+    con = duckdb.connect()
+    src_players = set(_source_players(m))
+    pub_players = [r[0] for r in con.execute(
+        f"SELECT player_id FROM '{data_dir}/players.parquet'").fetchall()]
+    rows = {r["name"]: r for r in jobs_reports.check_row_count(spark, data_dir).collect()}
+    assert rows["players.row_count"]["detail"] == \
+        f"expected={len(src_players)}, actual={len(pub_players)}"
+    rec = {r["name"]: r for r in jobs_reports.check_key_reconciliation(spark, data_dir).collect()}
+    missing = len(src_players - set(pub_players))
+    extra = len(set(pub_players) - src_players)
+    assert rec["players.source_key_reconciliation"]["detail"] == \
+        f"missing_in_db={missing}, extra_in_db={extra}"
