@@ -196,3 +196,39 @@ def test_row_count_and_reconciliation(spark, case):
     extra = len(set(pub_players) - src_players)
     assert rec["players.source_key_reconciliation"]["detail"] == \
         f"missing_in_db={missing}, extra_in_db={extra}"
+
+
+def test_refresh_summary(spark, case):
+    import tempfile
+
+    from statline.plans.refresh import refresh_star_schema
+    from statline.plans.store import SnapshotStore
+    data_dir, m = case
+    players = _source_players(m)
+    best = {}
+    for rid, r in m["career"].items():
+        pid = r["outcome"]["request"]["requested_player_id"]
+        key = (r["outcome"]["final"]["received_at"], rid) if r["outcome"]["final"] else None
+        if r["reason"] is None and pid in players and (pid not in best or key > best[pid][0]):
+            best[pid] = (key, rid)
+    career = [t for _, rid in best.values() for _, t in m["career"][rid]["typed"]]
+    teams = ({p[5] for p in players.values() if p[5] is not None}
+             | {t["team_id"] for t in career if t["team_id"] is not None})
+    keys = [(t["player_id"], t["league_id"], t["team_id"]) for t in career]
+    gates = []
+    if not players:
+        gates.append("empty_players")
+    if any(None in k for k in keys):
+        gates.append("null_keys")
+    if len(set(keys)) < len(keys):
+        gates.append("duplicate_keys")
+    if any(t["player_id"] not in players for t in career):
+        gates.append("foreign_keys")
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    got = refresh_star_schema(spark, data_dir, store, seed_dir=data_dir).first()
+    assert got["source_player_count"] == len(players)
+    assert got["source_career_row_count"] == len(career)
+    assert got["source_team_count"] == len(teams)
+    assert got["missing_career_players"] == len(set(players) - {t["player_id"] for t in career})
+    assert got["failed_gates"] == gates
+    assert got["status"] == ("failed" if gates else "published")
