@@ -8,7 +8,7 @@ bounded by the reply itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from statline.functions.variants import (as_array, cell_text, is_number, is_object, is_string,
                                          member, number_spelling, string_value)
@@ -33,27 +33,35 @@ def _entry_name(e: Column) -> Column:
     return string_value(F.when(own.isNotNull(), own).otherwise(member(e, "Name")))
 
 
-def select_sets(final: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Add the selection of the wanted result set to final reply rows.
+_STEP_CACHE: dict = {}
 
-    Adds ``status`` ('found', 'empty_payload', 'missing'), ``set_name``,
-    ``available``, ``set`` (the chosen entry), ``set_path`` (JSON path of its
-    rows in the body) and ``set_index``.
-    """
+
+def _cached_steps(kind: str, spec: SourceSpec, build) -> list:
+    """Plan steps (column expressions) of an endpoint, built once per application."""
+    key = (kind, spec.name, SparkSession.getActiveSession().sparkContext.applicationId)
+    if key not in _STEP_CACHE:
+        _STEP_CACHE[key] = build(spec)
+    return _STEP_CACHE[key]
+
+
+def _apply(df: DataFrame, steps: list) -> DataFrame:
+    for op, arg in steps:
+        if op == "with":
+            df = df.withColumns(arg)
+        elif op == "select":
+            df = df.select("*", *arg)
+        else:
+            df = df.drop(*arg)
+    return df
+
+
+def _selection_steps(spec: SourceSpec) -> list:
     v = F.col("parsed")
     wanted = spec.set_name.lower()
     has_sets = member(v, "resultSets").isNotNull()
-    staged = final.withColumn(
-        "_cand", F.when(has_sets, member(v, "resultSets")).otherwise(member(v, "resultSet")))
-    staged = staged.withColumn("_cand_list", as_array(F.col("_cand")))
-    staged = staged.withColumn(
-        "_cands", F.coalesce(F.col("_cand_list"), F.array(F.col("_cand"))))
-    staged = staged.withColumn("_names", F.transform(
-        "_cands", lambda e: F.when(is_object(e), F.struct(_entry_name(e).alias("n")))))
     idx = F.array_position(
         F.transform("_names", lambda n: F.coalesce(F.lower(n["n"]) == F.lit(wanted), F.lit(False))),
         True)
-    staged = staged.withColumn("set_index", idx.cast("int"))
     found = F.col("set_index") > 0
     status = (F.when(F.col("outcome") != "ok", F.lit(None).cast("string"))
               .when(F.col("empty_body"), F.lit("empty_payload"))
@@ -65,23 +73,37 @@ def select_sets(final: DataFrame, spec: SourceSpec) -> DataFrame:
                F.concat(F.lit("["), (F.col("set_index") - 1).cast("string"), F.lit("]")))
         .otherwise(F.lit("")),
         F.lit(".rowSet"))
-    return staged.select(
-        "*", status.alias("status"),
-        F.when(found, F.element_at("_names", F.col("set_index"))["n"]).alias("set_name"),
-        F.when(~F.col("empty_body") & (F.col("outcome") == "ok"), available).alias("available"),
-        F.when(found, F.element_at("_cands", F.col("set_index"))).alias("set"),
-        F.when(found, set_path).alias("set_path"),
-    ).drop("_cand", "_cand_list", "_cands", "_names")
+    return [
+        ("with", {"_cand": F.when(has_sets, member(v, "resultSets"))
+                  .otherwise(member(v, "resultSet"))}),
+        ("with", {"_cand_list": as_array(F.col("_cand"))}),
+        ("with", {"_cands": F.coalesce(F.col("_cand_list"), F.array(F.col("_cand")))}),
+        ("with", {"_names": F.transform("_cands", lambda e: F.when(
+            is_object(e), F.struct(_entry_name(e).alias("n"))))}),
+        ("with", {"set_index": idx.cast("int")}),
+        ("select", [
+            status.alias("status"),
+            F.when(found, F.element_at("_names", F.col("set_index"))["n"]).alias("set_name"),
+            F.when(~F.col("empty_body") & (F.col("outcome") == "ok"), available).alias("available"),
+            F.when(found, F.element_at("_cands", F.col("set_index"))).alias("set"),
+            F.when(found, set_path).alias("set_path")]),
+        ("drop", ["_cand", "_cand_list", "_cands", "_names"]),
+    ]
 
 
-def check_headers(selected: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Add ``headers``, ``rows`` and ``findings`` (drift errors and warnings) for found sets."""
+def select_sets(final: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Add the selection of the wanted result set to final reply rows.
+
+    Adds ``status`` ('found', 'empty_payload', 'missing'), ``set_name``,
+    ``available``, ``set`` (the chosen entry), ``set_path`` (JSON path of its
+    rows in the body) and ``set_index``.
+    """
+    return _apply(final, _cached_steps("select", spec, _selection_steps))
+
+
+def _header_steps(spec: SourceSpec) -> list:
     s = F.col("set")
-    staged = selected.withColumn("_hdr", as_array(member(s, "headers")))
     headers_ok = F.col("_hdr").isNotNull() & F.forall("_hdr", is_string)
-    staged = staged.withColumn(
-        "headers", F.when(headers_ok, F.transform("_hdr", lambda x: F.variant_get(x, "$", "string"))))
-    staged = staged.withColumn("rows", as_array(member(s, "rowSet")))
     required = F.array(*[F.lit(c) for c in spec.required])
     known = F.array(*[F.lit(c) for c in spec.known])
     h = F.col("headers")
@@ -89,15 +111,26 @@ def check_headers(selected: DataFrame, spec: SourceSpec) -> DataFrame:
                           lambda c: _finding("error", "missing_column", c))
     unknown = F.transform(F.array_distinct(F.filter(h, lambda c: ~F.array_contains(known, c))),
                           lambda c: _finding("warning", "unknown_column", c))
-    bad_headers = F.when(h.isNull(), F.array(_finding("error", "bad_headers"))).otherwise(_empty(FINDING))
+    bad_headers = F.when(h.isNull(), F.array(_finding("error", "bad_headers"))) \
+        .otherwise(_empty(FINDING))
     bad_rowset = F.when(F.col("rows").isNull(), F.array(_finding("error", "bad_rowset"))) \
         .otherwise(_empty(FINDING))
     findings = F.concat(bad_headers, F.coalesce(missing, _empty(FINDING)), bad_rowset,
                         F.coalesce(unknown, _empty(FINDING)))
-    staged = staged.withColumn("findings", F.when(F.col("status") == "found", findings))
-    staged = staged.withColumn(
-        "drift_error", F.exists("findings", lambda f: f["severity"] == "error"))
-    return staged.drop("_hdr")
+    return [
+        ("with", {"_hdr": as_array(member(s, "headers"))}),
+        ("with", {"headers": F.when(headers_ok, F.transform(
+            "_hdr", lambda x: F.variant_get(x, "$", "string")))}),
+        ("with", {"rows": as_array(member(s, "rowSet"))}),
+        ("with", {"findings": F.when(F.col("status") == "found", findings)}),
+        ("with", {"drift_error": F.exists("findings", lambda f: f["severity"] == "error")}),
+        ("drop", ["_hdr"]),
+    ]
+
+
+def check_headers(selected: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Add ``headers``, ``rows`` and ``findings`` (drift errors and warnings) for found sets."""
+    return _apply(selected, _cached_steps("headers", spec, _header_steps))
 
 
 def build_records(checked: DataFrame, row_limit: int | None = None,
