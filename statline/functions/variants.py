@@ -21,14 +21,17 @@ def as_array(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """Whether a Variant value is a JSON object."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_string(v: Column) -> Column:
+    """Whether a Variant value is a JSON string."""
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
 def is_number(v: Column) -> Column:
+    """Whether a Variant value is a JSON number with a fraction or exponent."""
     return F.schema_of_variant(v).rlike("^(DECIMAL|DOUBLE|FLOAT)")
 
 

@@ -23,6 +23,8 @@ from statline.spec import TABLES
 
 
 class SnapshotStore:
+    """Snapshots of the star schema under one root folder (see module docs)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

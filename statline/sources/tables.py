@@ -8,6 +8,7 @@ from statline.spec import SOURCES, STAR_TABLES, SourceSpec, TableSpec
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Path of a table's Parquet data inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 

@@ -30,6 +30,8 @@ from statline.spec import SourceSpec
 
 
 class StreamIngest:
+    """Stream ingest of one endpoint, keeping its state under ``state_root``."""
+
     def __init__(self, spark: SparkSession, spec: SourceSpec, state_root: str,
                  buckets: int = 64):
         self.spark = spark
