@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,18 +29,21 @@ def build_session(app_name: str = "statline", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for written tables, snapshots and stream checkpoints.
+    """Shared folder for written tables, snapshots and stream state.
 
-    It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the one
-    set with ``SparkContext.setCheckpointDir``), so every executor can reach it.
+    It is the configured ``spark.checkpoint.dir``, the same for every session
+    that names it, so later sessions find what earlier ones kept. Without that
+    setting it is the folder given to ``SparkContext.setCheckpointDir``.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not sc.getCheckpointDir() and re.match(r"local(\[|$)", sc.master):
         # A single-machine session has no shared storage to name; use a fresh
         # folder of its own, as a test would.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="statline-"))
-        root = sc.getCheckpointDir()
+    if not root and sc.getCheckpointDir():
+        # Spark adds a random folder per session below the one it was given.
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call "
@@ -52,9 +56,12 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage like a checkpoint but computes the plan only once
     (a checkpoint of an uncached plan computes it twice), and the written
-    table survives the loss of any executor.
+    table survives the loss of any executor. Its known size lets the planner
+    decide on a broadcast. The folder is removed when the session ends.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
