@@ -12,7 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from statline.session import stage_table
 
 ORDERS = (3, 4, 5)
 SLOTS_LOG2 = 20
@@ -65,7 +67,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.offset + total / max(1, count), -30, 30))))
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> ToxicityModel:
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, penalty: float = 3e-5, steps: int = 150) -> ToxicityModel:
     """Fit the model to (slots, shares) of texts and their labels."""
     toxic = toxic.astype(float)
     row = np.repeat(np.arange(len(texts)), [len(s) for s, _ in texts])
@@ -89,3 +91,44 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, penalty:
     table = np.zeros(1 << SLOTS_LOG2, np.float32)
     table[used] = weights * ratio / size
     return ToxicityModel(table, offset)
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int) -> list:
+    """(toxic, slots, shares) of at most ``per_label`` texts of each label, chosen by a hash of doc_id."""
+    known = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    usable = labels.where(learn & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
+        .join(known, "doc_id", "left_semi")
+    chosen = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
+    chosen = stage_table(chosen[0].union(chosen[1]), "labelled-sample").withColumnRenamed("doc_id", "chosen_id")
+
+    def measured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [shares(t) for t in frame["text"]]
+            yield pd.DataFrame({"toxic": frame["toxic"], "id": frame["doc_id"],
+                                "slots": [s.astype("<i4").tobytes() for s, _ in found],
+                                "shares": [v.astype("<f4").tobytes() for _, v in found]})
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id")) \
+        .select("doc_id", "toxic", "text").mapInPandas(measured, "toxic int, id long, slots binary, shares binary")
+    return sorted(rows.toArrow().to_pylist(), key=lambda r: (r["id"], r["slots"]))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 500, threshold: float = 0.7) -> DataFrame:
+    """doc_id, ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold`` on) for every document.
+
+    The model learns from the rows of ``labels`` (doc_id, toxic) that meet ``learn``, at most
+    ``per_label`` of each label. Only the text enters a score. Null and empty texts get the score
+    of a text without n-grams of note; without labels of both kinds every score is 0.5. Repeated
+    rows score alike; an empty table gives an empty result.
+    """
+    rows = sample_labelled(docs, labels, learn, per_label)
+    toxic = np.array([r["toxic"] for r in rows])
+    if len(set(toxic.tolist())) == 2:
+        model = fit([(np.frombuffer(r["slots"], "<i4"), np.frombuffer(r["shares"], "<f4").astype(float)) for r in rows], toxic)
+    else:
+        model = ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t) for t in texts], dtype=float)
+    return docs.select("doc_id", scored("text").alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
