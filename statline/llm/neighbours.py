@@ -190,7 +190,7 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id
             .repartitionByRange(windows, "key", "id").sortWithinPartitions("key", "id")
         part = ordered.select("id", "vector", "asks").mapInArrow(_along_curve(count + 1), FOUND)
         found = part if found is None else found.union(part)
-    leading = _leading(found.distinct(), count + 1)
+    leading = _leading(found.groupBy("query", "found").agg(F.max("score").alias("score")), count + 1)
     bounds = leading.groupBy("query").agg(
         # The same product may differ in its last digits from one block to another.
         F.when(F.count("*") > count, F.min("score") - 1e-9 * F.max(F.abs("score"))).alias("worst"))
