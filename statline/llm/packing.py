@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,10 @@ from tokenizers import Tokenizer
 from statline.session import stage_table
 
 ID = np.dtype("<u4")
-CHARS_AT_ONCE = 4_000_000
-CACHED_WORDS = 400_000
+CHARS_AT_ONCE = 2_000_000
+CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 5_000
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: A source with less than this share of all tokens waits in a queue with others like it.
 LEAST_SHARE = 0.001
 
@@ -33,23 +36,48 @@ LEAST_SHARE = 0.001
 class WordEncoder:
     """Encodes whole texts word by word, remembering the words seen.
 
-    Right for tokenizers that never join characters across blanks and line feeds.
+    Right for tokenizers that never join characters across blanks and line feeds. New
+    words of Latin letters with stops after them are encoded many at a time: the
+    tokenizer lowers letters and separates stops, and where its tokens mark the end of a
+    word, the marks tell which ids belong to which.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, ID).tobytes()
+        new = {w for words in split for w in words if w not in self.known}
+        plain = {w: (m[1].lower(), m[2]) for w in new if (m := PLAIN_WORD.fullmatch(w))} if self.closing.any() else {}
+        parts = list({p for pair in plain.values() for p in pair if p and p not in self.known})
+        for at in range(0, len(parts), WORDS_AT_ONCE):
+            self._learn_together(parts[at:at + WORDS_AT_ONCE])
+        for word, (letters, stops) in plain.items():
+            self.known[word] = self.known[letters] + (self.known[stops] if stops else b"")
+        self._learn([w for w in new if w not in plain])
         return [b"".join([self.known[w] for w in words]) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        for word, encoded in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, ID).tobytes()
+
+    def _learn_together(self, words: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, ID)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) != len(words):
+            return self._learn(words)
+        data, at = ids.tobytes(), 0
+        for word, end in zip(words, (ends * ID.itemsize).tolist()):
+            self.known[word] = data[at:end]
+            at = end
+
 
 @functools.cache
 def _encoder(path: str) -> WordEncoder:
