@@ -187,7 +187,7 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id
     found = None
     for i in range(CURVES):
         ordered = curves.select("id", "vector", "asks", F.get("keys", F.lit(i)).alias("key")) \
-            .repartitionByRange(windows, "key", "id").sortWithinPartitions("key", "id")
+            .repartitionByRange(windows, "key", "id").coalesce(windows).sortWithinPartitions("key", "id")
         part = ordered.select("id", "vector", "asks").mapInArrow(_along_curve(count + 1), FOUND)
         found = part if found is None else found.union(part)
     leading = _leading(found.groupBy("query", "found").agg(F.max("score").alias("score")), count + 1)
@@ -197,7 +197,7 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id
 
     first_curve = stage_table(
         curves.select("id", "vector", "asks", F.get("keys", F.lit(0)).alias("key"))
-        .repartitionByRange(windows, "key", "id").select("id", "vector", "asks", F.spark_partition_id().alias("window")), "windows")
+        .repartitionByRange(windows, "key", "id").coalesce(windows).select("id", "vector", "asks", F.spark_partition_id().alias("window")), "windows")
     balls = first_curve.select("window", "vector").mapInArrow(_balls, "window int, centre array<double>, radius double").toArrow()
     if balls.num_rows:
         numbers, radii = balls["window"].to_numpy(), balls["radius"].to_numpy()

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 CHARS_AT_ONCE = 8_000_000
-BUCKET_CHARS = 16_000_000
+BUCKET_CHARS = 32_000_000
 ANCHOR = 3
 NO_ID = (1 << 63) - 1
 PRIME = 0x9E3779B97F4A7C15
@@ -115,18 +115,18 @@ def _spans(owner: np.ndarray, at: np.ndarray, width: int) -> dict[int, bytes]:
     return {int(owner[start[a]]): pairs[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(start)])}
 
 
-SENT = "bucket long, doc long, spans binary, packed binary"
+SENT = "bucket long, id long, tag int, spans binary, packed binary"
 
 
-def _sent(bucket=(), doc=(), spans=(), packed=()) -> pa.RecordBatch:
-    n = max(len(bucket), len(doc))
+def _sent(bucket, id=(), tag=(), spans=(), packed=()) -> pa.RecordBatch:
+    n = len(bucket)
     fill = lambda x, kind: pa.array(x if len(x) else [None] * n, kind)
     return pa.RecordBatch.from_arrays(
-        [fill(bucket, pa.int64()), fill(doc, pa.int64()), fill(spans, pa.binary()), fill(packed, pa.binary())],
-        names=["bucket", "doc", "spans", "packed"])
+        [fill(bucket, pa.int64()), fill(id, pa.int64()), fill(tag, pa.int32()), fill(spans, pa.binary()), fill(packed, pa.binary())],
+        names=["bucket", "id", "tag", "spans", "packed"])
 
 
-def _pack(words: Words, runs: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> bytes:
+def _pack(words: Words, runs: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> bytes:
     """One packed string: distinct words, documents, and each run's document, place and word codes."""
     size = runs["size"].astype(np.int64)
     where = np.repeat(runs["word"] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -136,7 +136,7 @@ def _pack(words: Words, runs: np.ndarray, keys: np.ndarray, ids: np.ndarray) ->
     code = "<u2" if len(used) <= 1 << 16 else "<u4"
     head = np.array([len(vocabulary), len(docs), len(runs), len(used)], "<i8")
     return zstandard.compress(b"".join([
-        head.tobytes(), vocabulary, keys[docs].astype("<i8").tobytes(), ids[docs].astype("<i8").tobytes(),
+        head.tobytes(), vocabulary, ids[docs].astype("<i8").tobytes(), tags[docs].astype("<i4").tobytes(),
         doc.astype("<u4").tobytes(), runs["at"].astype("<u4").tobytes(), size.astype("<u4").tobytes(),
         codes.astype(code).tobytes()]), 3)
 
@@ -147,13 +147,13 @@ def _unpack(packed: bytes):
     at = 32 + letters
     hashes = word_hashes(data[32:at].split(b" "))
     take = lambda kind, n: np.frombuffer(data, kind, n, at)
-    keys, at = take("<i8", docs), at + 8 * docs
     ids, at = take("<i8", docs), at + 8 * docs
+    tags, at = take("<i4", docs), at + 4 * docs
     doc, at = take("<u4", runs), at + 4 * runs
     place, at = take("<u4", runs), at + 4 * runs
     size, at = take("<u4", runs), at + 4 * runs
     codes = take("<u2" if used <= 1 << 16 else "<u4", int(size.sum()))
-    return keys[doc], ids[doc], place.astype(np.int64), size.astype(np.int64), hashes[codes]
+    return ids, tags, doc.astype(np.int64), place.astype(np.int64), size.astype(np.int64), hashes[codes]
 
 
 def _split_texts(width: int, buckets: int):
@@ -166,19 +166,19 @@ def _split_texts(width: int, buckets: int):
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words(batch["text"])
-        keys, ids = batch["doc"].to_numpy(), batch["id"].to_numpy()
+        ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
         lengths = words.ends - words.starts
-        doc = np.repeat(np.arange(len(keys)), np.maximum(0, lengths - width + 1))
+        doc = np.repeat(np.arange(len(ids)), np.maximum(0, lengths - width + 1))
         if not len(doc):
             return
-        counts = np.bincount(doc, minlength=len(keys))
+        counts = np.bincount(doc, minlength=len(ids))
         place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = words.starts[doc] + place
         earlier = _seen_earlier(words.hashes, at, ids[doc], width)
         spans = _spans(doc[earlier], place[earlier], width)
         if spans:
-            settled = keys[list(spans)]
-            yield _sent(bucket=settled % buckets, doc=settled, spans=list(spans.values()))
+            settled = list(spans)
+            yield _sent(bucket=ids[settled] % buckets, id=ids[settled], tag=tags[settled], spans=list(spans.values()))
         anchors = window_hashes(words.hashes, ANCHOR) * np.uint64(PRIME)
         anchors ^= anchors >> np.uint64(32)
         least = _smallest(anchors, width - ANCHOR + 1)[at[~earlier]]
@@ -192,26 +192,29 @@ def _split_texts(width: int, buckets: int):
         runs, bucket = runs[order], bucket[order]
         cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         yield _sent(bucket=bucket[cuts], packed=[
-            _pack(words, runs[a:b], keys, ids) for a, b in zip(cuts, [*cuts[1:], len(runs)])])
+            _pack(words, runs[a:b], ids, tags) for a, b in zip(cuts, [*cuts[1:], len(runs)])])
     return run
 
 
 def _compare(width: int):
     def run(table: pa.Table) -> pa.Table:
-        settled = table.filter(pc.is_valid(table["spans"])).select(["doc", "spans"])
+        settled = table.filter(pc.is_valid(table["spans"])).select(["id", "tag", "spans"])
         packed = [_unpack(x) for x in table["packed"].drop_null().to_pylist()]
         if not packed:
             return settled
-        keys, ids, place, size, words = (np.concatenate(x) for x in zip(*packed))
+        before = np.cumsum([0, *[len(x[0]) for x in packed]])
+        ids, tags, doc, place, size, words = (np.concatenate(x) for x in zip(*packed))
+        doc += np.repeat(before[:-1], [len(x[2]) for x in packed])
         del packed
         count = size - width + 1
         run_of = np.repeat(np.arange(len(size)), count)
         inside = np.arange(len(run_of)) - np.repeat(np.cumsum(count) - count, count)
-        earlier = _seen_earlier(words, (np.cumsum(size) - size)[run_of] + inside, ids[run_of], width)
+        earlier = _seen_earlier(words, (np.cumsum(size) - size)[run_of] + inside, ids[doc[run_of]], width)
         run_of, inside = run_of[earlier], inside[earlier]
-        spans = _spans(keys[run_of], place[run_of] + inside, width)
+        spans = _spans(doc[run_of], place[run_of] + inside, width)
+        found = np.array(list(spans), np.int64)
         return pa.concat_tables([settled, pa.table({
-            "doc": pa.array(list(spans), pa.int64()), "spans": pa.array(list(spans.values()), pa.binary())})])
+            "id": pa.array(ids[found]), "tag": pa.array(tags[found]), "spans": pa.array(list(spans.values()), pa.binary())})])
     return run
 
 
@@ -244,11 +247,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     buckets = 1 + chars // BUCKET_CHARS
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"),
+    keyed = docs.select("doc_id", "text", F.hash("text").alias("tag"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"))
     spans = (
-        keyed.select("doc", "id", "text").mapInArrow(_split_texts(window, buckets), SENT)
-        .groupBy("bucket").applyInArrow(_compare(window), "doc long, spans binary")
-        .groupBy(F.col("doc").alias("key")).agg(F.collect_list("spans").alias("spans")))
-    return keyed.join(spans, F.col("doc") == F.col("key"), "left").select("doc_id", "text", "spans").mapInArrow(
+        keyed.select("id", "tag", "text").mapInArrow(_split_texts(window, buckets), SENT)
+        .groupBy("bucket").applyInArrow(_compare(window), "id long, tag int, spans binary")
+        .groupBy("id", "tag").agg(F.collect_list("spans").alias("spans")))
+    return keyed.join(spans, ["id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(
         _keep_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long")

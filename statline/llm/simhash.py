@@ -96,7 +96,8 @@ def linked_fingerprints(fps: DataFrame, max_bits: int, segments: int) -> DataFra
     entries = fps.select("fp", "copies", F.explode(entry_keys).alias("key"))
     pivots = stage_table(entries.groupBy("key").agg(
         F.max_by("fp", F.struct("copies", "fp")).alias("p0"), F.min("fp").alias("p1"), F.max("fp").alias("p2")), "pivots")
-    probes = fps.select("fp", F.explode(probe_keys).alias("key"))
+    # The planner takes these for as few as the fingerprints; they must not be broadcast.
+    probes = fps.select("fp", F.explode(probe_keys).alias("key")).hint("merge")
     stars = (
         probes.join(pivots, "key").where(near("fp", "p0") | near("fp", "p1") | near("fp", "p2"))
         .select("fp", F.explode(F.array("p0", "p1", "p2")).alias("pivot"))
@@ -113,7 +114,7 @@ def linked_fingerprints(fps: DataFrame, max_bits: int, segments: int) -> DataFra
         .select("key", "p0", F.col("fp").alias("member"))
     crowded = stage_table(rooted(rooted(crowded, "member", "member_root"), "p0", "main_root"), "crowded")
     mains = crowded.groupBy("key").agg(F.first("main_root").alias("main_root"))
-    searching = stage_table(rooted(probes.join(mains, "key"), "fp", "root"), "searching")
+    searching = stage_table(rooted(probes.join(mains, "key"), "fp", "root"), "searching").hint("merge")
     every = crowded.select("key", "member", "member_root")
     apart = crowded.where("member_root <> main_root").select("key", "member", "member_root")
     found = (searching.where("root <> main_root").join(every, "key")

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from statline.llm.words import SPACES, SPACE_RUN, word_count
+from statline.llm.joins import broadcast_if_small
+from statline.llm.words import SPACES
 from statline.session import stage_table
 
 FIELD = "<*>"
@@ -24,17 +25,21 @@ WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 
 def _masked(line: Column) -> Column:
     """The line without outer blanks, words with digits as fields."""
-    return F.regexp_replace(F.btrim(line, F.lit(SPACES)), WITH_DIGIT, FIELD)
+    line = F.btrim(line, F.lit(SPACES))
+    return F.when(F.rlike(line, F.lit(r"\d")), F.regexp_replace(line, WITH_DIGIT, FIELD)).otherwise(line)
 
 
-def _lines(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """Lines with (doc, id, at, leaf, line): whose, where, and their hashes."""
-    words = F.split("masked", SPACE_RUN, leading + 1)
-    return (
-        docs.select(_row_key().alias("doc"), F.col("doc_id").alias("id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("doc", "id", "at", _masked(F.col("line")).alias("masked"))
-        .withColumn("n", word_count(F.col("masked"))).where(F.col("n") >= min_words)
-        .withColumn("leaf", F.xxhash64("n", F.slice(words, 1, leading))).withColumn("line", F.xxhash64("masked")))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Lines with (doc, id, at, line): whose, where, and what."""
+    return docs.select(_row_key().alias("doc"), F.col("doc_id").alias("id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+
+
+def _leaves(lines: DataFrame, leading: int, min_words: int) -> DataFrame:
+    """Lines by the hash of their leaf in the tree and of their words."""
+    n = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
+    words = F.split("masked", " ", leading + 1)
+    return lines.select("doc", "id", "at", _masked(F.col("line")).alias("masked")).withColumn("n", n).where(F.col("n") >= min_words) \
+        .select("doc", "id", "at", F.xxhash64("n", F.slice(words, 1, leading)).alias("leaf"), F.xxhash64("masked").alias("line"))
 
 
 def _row_key() -> Column:
@@ -48,8 +53,7 @@ def _earliest() -> Column:
 
 def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, leading: int, min_fixed: float) -> tuple[DataFrame, DataFrame]:
     """All lines (doc, id, at, leaf, line), and those of recurring templates with their ``first`` place."""
-    parsed = _lines(docs, leading, min_words)
-    lines = stage_table(parsed.select("doc", "id", "at", "leaf", "line"), "lines")
+    lines = stage_table(_leaves(_lines(docs), leading, min_words), "lines")
     distinct = stage_table(
         lines.groupBy("leaf", "line", "doc").agg(_earliest().alias("first"))
         .groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.min("first").alias("first"), F.min_by("doc", "first").alias("doc")),
@@ -59,11 +63,10 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, leading
     shared = stage_table(distinct.join(leaves, "leaf"), "shared-leaves")
     alone = shared.where("kinds = 1").select("leaf", "line", "first")
 
-    mixed = shared.where("kinds > 1")
+    mixed = shared.where("kinds > 1").select("doc", F.col("first.at").alias("at"), "leaf", F.col("line").alias("hash"), "docs", "first")
     words = stage_table(
-        parsed.select("doc", "at", "masked").join(
-            mixed.select(F.col("doc"), F.col("first.at").alias("at"), "leaf", "line", "docs", "first"), ["doc", "at"])
-        .select("leaf", "line", "docs", "first", F.posexplode(F.split("masked", SPACE_RUN)).alias("place", "word"))
+        _lines(docs).drop("id").join(broadcast_if_small(stage_table(mixed, "mixed-leaves")), ["doc", "at"])
+        .select("leaf", F.col("hash").alias("line"), "docs", "first", F.posexplode(F.split(_masked(F.col("line")), " ")).alias("place", "word"))
         .withColumn("word", F.xxhash64("word")), "leaf-words")
     fixed = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("d")).where(F.col("d") >= min_documents).drop("d")
     templates = (
@@ -80,7 +83,7 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, leading
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 3, leading: int = 2,
-                         min_fixed: float = 0.6) -> DataFrame:
+                         min_fixed: float = 0.7) -> DataFrame:
     """The documents without lines whose template at least ``min_documents`` of them hold.
 
     Returns the columns of ``docs`` (``n_chars`` follows the text) as struct ``doc``, with
