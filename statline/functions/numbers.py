@@ -13,24 +13,31 @@ from pyspark.sql import Column, functions as F
 from statline.functions.text import is_missing, strip_space
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-PLAIN_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 SPECIAL_PATTERN = r"^[+-]?(nan|inf|infinity)$"
 WAIT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
 
+def _shifted(text: Column) -> Column:
+    """Whole part of a number with a point or an exponent, its digits moved as text."""
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    # Beyond this many places only zero still fits, or nothing is left.
+    places = F.length(whole) + F.when(exponent == "", 0).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(exponent.startswith("-"), -1000).otherwise(1000)))
+    kept = (F.when((places <= 0) | digits.rlike("^0*$"), F.lit("0"))
+            .when(places <= 1000, F.substring(F.rpad(digits, places, "0"), F.lit(1), places)))
+    return F.concat(F.regexp_extract(text, r"^([+-]?)", 1), kept).try_cast("bigint")
+
+
 def read_integer(text: Column) -> Column:
     """BIGINT value truncated toward zero, or NULL when unreadable or out of range."""
     t = strip_space(text)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole_text = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole))
-    # Fast path: plain ASCII integers, the common case, need a single cast.
-    return F.coalesce(
-        F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")),
-        F.when(~t.rlike(DECIMAL_PATTERN) | t.rlike(INTEGER_PATTERN), F.lit(None).cast("bigint"))
-        .when(t.rlike(PLAIN_PATTERN), whole_text.try_cast("bigint"))
-        .otherwise(t.try_cast("decimal(38,18)").try_cast("bigint")))
+    # Plain integers need a single cast. The rest is rare and long, and stands in a
+    # lambda, which keeps it out of the generated code of every field.
+    other = F.transform(F.filter(F.array(t), lambda x: x.rlike(DECIMAL_PATTERN)), _shifted)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")).otherwise(F.get(other, F.lit(0)))
 
 
 def integer_reject(text: Column, required: bool) -> Column:

@@ -32,6 +32,8 @@ from statline.spec import CAREER_HEADERS, SourceSpec
 ROSTER_ROW_COLUMNS = ["request_id", "row_position", "player_id", "display_first_last",
                       "display_last_comma_first", "roster_status", "from_year", "to_year",
                       "current_team_id", "games_played_flag", "source_season", "league_code"]
+#: Ids keep 64 bits; other integers are stored in 32.
+WIDE_FIELDS = ("PERSON_ID", "PLAYER_ID", "TEAM_ID")
 CAREER_ROW_COLUMNS = (["request_id", "requested_player_id", "row_position"]
                       + [h.lower() for h in CAREER_HEADERS])
 
@@ -88,7 +90,7 @@ def _typed_columns(spec: SourceSpec) -> list[Column]:
             value = normalize_code(clean_text(raw[h]))
         elif h in spec.float_fields:
             value = read_double(raw[h])
-        elif h in ("PLAYER_ID", "TEAM_ID"):
+        elif h in WIDE_FIELDS:
             value = read_integer(raw[h])
         else:
             value = read_integer(raw[h]).try_cast("int")
@@ -158,16 +160,24 @@ def value_rejects(rows: DataFrame, spec: SourceSpec) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def out_of_range_values(rows: DataFrame, spec: SourceSpec) -> DataFrame:
+    """One row per integer of good raw rows that its 32-bit column cannot hold."""
+    fields = F.array(*[F.struct(F.lit(h).alias("field"), F.col(_raw(h)).alias("text"))
+                       for h, _ in spec.int_fields if h not in WIDE_FIELDS])
+    values = rows.select("request_id", "row_position", F.inline(fields)).withColumn("value", read_integer(F.col("text")))
+    return values.where(~F.col("value").between(-(1 << 31), (1 << 31) - 1)).drop("text")
+
+
 _COLUMN_CACHE: dict = {}
 
 
-def _ingest_columns(spec: SourceSpec, row_limit: int | None) -> dict:
+def _ingest_columns(spark: SparkSession, spec: SourceSpec, row_limit: int | None) -> dict:
     """Every column expression of the ingest plan of an endpoint.
 
     They are large, so they are built once per application and reused by every
     plan instead of being rebuilt on the Python side each time.
     """
-    key = (spec.name, row_limit, SparkSession.getActiveSession().sparkContext.applicationId)
+    key = (spec.name, row_limit, spark.sparkContext.applicationId)
     if key in _COLUMN_CACHE:
         return _COLUMN_CACHE[key]
     h = F.col("headers")
@@ -223,7 +233,7 @@ def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = N
     """One row per raw row of each request (one placeholder row for a request
     without rows), with typed values, rejects and the request's verdict:
     ``reason`` (first failing check) and ``clean``."""
-    cols = _ingest_columns(spec, row_limit)
+    cols = _ingest_columns(replies.sparkSession, spec, row_limit)
     checked = check_headers(select_sets(final_replies(replies), spec), spec)
     request_cols = ["request_id", *_request_columns(spec), "final_reply_id", "received_at",
                     "outcome", "status", "findings", "drift_error"]

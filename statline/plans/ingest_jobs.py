@@ -143,6 +143,12 @@ def coerce_int_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(s.name).alias("source"), "request_id", "row_position", "field", "value", "reason"))
 
 
+def integer_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integers that are read well but don't fit the 32-bit column they belong in, where they become NULL."""
+    return _both(lambda s: ing.out_of_range_values(ing.good_rows(_frame(spark, data_dir, s)), s).select(
+        F.lit(s.name).alias("source"), "request_id", "row_position", "field", "value"))
+
+
 def coerce_float_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career fractional fields that cannot be read as numbers."""
     return _rejects(spark, data_dir, CAREER, "float").select(

@@ -39,7 +39,9 @@ class SnapshotStore:
     def current_id(self) -> str | None:
         try:
             markers = self.spark.read.parquet(f"{self.root}/commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = markers.agg(F.max("snapshot_id").alias("id")).first()
         return row["id"] if row else None

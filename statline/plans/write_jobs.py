@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from statline.plans.refresh import refresh_star_schema
 from statline.plans.store import SnapshotStore, typed_write_roundtrip
 from statline.session import work_root
-from statline.sources.tables import read_table
+from statline.sources.tables import read_table, table_path
 from statline.spec import CAREER, PLAYERS, ROSTER
-from statline.streaming.ingest_stream import run_to_end
+from statline.streaming.ingest_stream import ingest_table
 
 
 def _tag(data_dir: str) -> str:
@@ -41,11 +41,11 @@ def sink_typed_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-ingest the landed player-list replies and return the current rows."""
-    return run_to_end(spark, data_dir, ROSTER, f"{work_root(spark)}/streams/roster/{_tag(data_dir)}",
-                      file_glob=f"{ROSTER.table}.parquet")
+    return ingest_table(spark, table_path(data_dir, ROSTER.table), ROSTER,
+                        f"{work_root(spark)}/streams/roster/{_tag(data_dir)}")
 
 
 def career_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-ingest the landed career replies and return the current rows."""
-    return run_to_end(spark, data_dir, CAREER, f"{work_root(spark)}/streams/career/{_tag(data_dir)}",
-                      file_glob=f"{CAREER.table}.parquet")
+    return ingest_table(spark, table_path(data_dir, CAREER.table), CAREER,
+                        f"{work_root(spark)}/streams/career/{_tag(data_dir)}")

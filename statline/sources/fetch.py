@@ -37,8 +37,12 @@ def with_attempt_class(replies: DataFrame, keep_parsed: bool = False) -> DataFra
     value is kept as ``parsed`` for later steps.
     """
     status = F.col("http_status")
-    parsed = F.when(status == 200, F.try_parse_json("body"))
-    out = replies.withColumn("parsed", parsed)
+    # The parser stops after the first value. As the first of exactly two list elements, a
+    # body has nothing behind it. A repeated member is valid JSON; its last value counts.
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
+    out = replies.withColumn("listed", F.try_variant_get(F.when(status == 200, listed), "$", "array<variant>")) \
+        .withColumn("parsed", F.when(F.size("listed") == 2, F.get("listed", F.lit(0)))).drop("listed")
     is_obj = F.col("parsed").isNotNull() & F.col("body").rlike(OBJECT_TEXT)
     cls = (F.when((status == 200) & is_obj, F.lit(OK))
            .when(status.isNull() | status.isin(*TRANSIENT_STATUSES) | (status == 200), F.lit(RETRY))

@@ -64,6 +64,8 @@ def fetch_replies(keys: DataFrame, spec: SourceSpec, transport_factory: Callable
     columns (``season`` or ``requested_player_id``). ``transport_factory`` is
     called once per partition on the executors, so it must be importable there.
     """
+    if attempts > MAX_ATTEMPTS:
+        raise ValueError(f"the policy reads at most {MAX_ATTEMPTS} attempts per request")
     schema = spec.reply_schema()
     request_cols = [c for c, _ in spec.request_columns]
     n_keys = keys.count()

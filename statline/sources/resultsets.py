@@ -36,9 +36,9 @@ def _entry_name(e: Column) -> Column:
 _STEP_CACHE: dict = {}
 
 
-def _cached_steps(kind: str, spec: SourceSpec, build) -> list:
+def _cached_steps(spark: SparkSession, kind: str, spec: SourceSpec, build) -> list:
     """Plan steps (column expressions) of an endpoint, built once per application."""
-    key = (kind, spec.name, SparkSession.getActiveSession().sparkContext.applicationId)
+    key = (kind, spec.name, spark.sparkContext.applicationId)
     if key not in _STEP_CACHE:
         _STEP_CACHE[key] = build(spec)
     return _STEP_CACHE[key]
@@ -98,7 +98,7 @@ def select_sets(final: DataFrame, spec: SourceSpec) -> DataFrame:
     ``available``, ``set`` (the chosen entry), ``set_path`` (JSON path of its
     rows in the body) and ``set_index``.
     """
-    return _apply(final, _cached_steps("select", spec, _selection_steps))
+    return _apply(final, _cached_steps(final.sparkSession, "select", spec, _selection_steps))
 
 
 def _header_steps(spec: SourceSpec) -> list:
@@ -130,7 +130,7 @@ def _header_steps(spec: SourceSpec) -> list:
 
 def check_headers(selected: DataFrame, spec: SourceSpec) -> DataFrame:
     """Add ``headers``, ``rows`` and ``findings`` (drift errors and warnings) for found sets."""
-    return _apply(selected, _cached_steps("headers", spec, _header_steps))
+    return _apply(selected, _cached_steps(selected.sparkSession, "headers", spec, _header_steps))
 
 
 def build_records(checked: DataFrame, row_limit: int | None = None,

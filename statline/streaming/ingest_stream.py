@@ -98,6 +98,16 @@ class StreamIngest:
         return results.join(latest, ["request_id", "epoch"], "left_semi").select(*cols)
 
 
+def read_table_stream(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
+    """A table of landed replies, one file or a folder of files, as a stream."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.getFileStatus(place).isDirectory():
+        return read_reply_stream(spark, path, spec)
+    folder, _, name = path.rpartition("/")
+    return read_reply_stream(spark, folder, spec, file_glob=name)
+
+
 def read_reply_stream(spark: SparkSession, folder: str, spec: SourceSpec,
                       file_glob: str = "*.parquet",
                       files_per_trigger: int | None = None) -> DataFrame:
@@ -115,3 +125,10 @@ def run_to_end(spark: SparkSession, folder: str, spec: SourceSpec, state_root: s
     query = job.start(read_reply_stream(spark, folder, spec, file_glob, files_per_trigger))
     query.awaitTermination()
     return job.result()
+
+
+def ingest_table(spark: SparkSession, path: str, spec: SourceSpec, state_root: str) -> DataFrame:
+    """Ingest what a table holds beyond the last run with the same state, then return the current rows."""
+    job = StreamIngest(spark, spec, state_root)
+    job.start(read_table_stream(spark, path, spec)).awaitTermination()
+    return job.result()

@@ -22,13 +22,6 @@ class Num(str):
     """A JSON number kept as spelled."""
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)
-
-
 def _bad_constant(_):
     raise ValueError("not JSON")
 
@@ -37,7 +30,7 @@ def parse(body):
     if body is None:
         return None
     try:
-        return json.loads(body, object_pairs_hook=_no_dupes, parse_constant=_bad_constant,
+        return json.loads(body, parse_constant=_bad_constant,
                           parse_int=Num, parse_float=Num)
     except ValueError:
         return None

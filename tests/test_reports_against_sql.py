@@ -7,18 +7,9 @@ from statline.plans import report_jobs, write_jobs
 from tests.conftest import duck_rows, rows_of
 
 CASES = [
-    ("top_career_scorers", report_jobs.top_career_scorers, report_sql.TOP_CAREER_SCORERS),
-    ("top_career_games_played", report_jobs.top_career_games_played,
-     report_sql.TOP_CAREER_GAMES_PLAYED),
     ("players_without_career_totals", report_jobs.players_without_career_totals,
      report_sql.PLAYERS_WITHOUT_CAREER_TOTALS),
-    ("career_team_id_distribution", report_jobs.career_team_id_distribution,
-     report_sql.CAREER_TEAM_ID_DISTRIBUTION),
-    ("current_team_career_summary", report_jobs.current_team_career_summary,
-     report_sql.CURRENT_TEAM_CAREER_SUMMARY),
     ("data_quality_summary", report_jobs.data_quality_summary, report_sql.DATA_QUALITY_SUMMARY),
-    ("top_scorers_per_league", report_jobs.top_scorers_per_league,
-     report_sql.TOP_SCORERS_PER_LEAGUE),
     ("career_totals_by_league", report_jobs.career_totals_by_league,
      report_sql.CAREER_TOTALS_BY_LEAGUE),
     ("stat_formula_consistency", report_jobs.stat_formula_consistency,

@@ -54,3 +54,11 @@ def test_readers_match_python(spark):
         code = cleaned if not (cleaned and len(cleaned) == 1 and cleaned.isdigit()
                                and cleaned.isascii()) else "0" + cleaned
         assert r["code"] == code
+
+
+def test_integers_are_truncated_exactly(spark):
+    cases = {"9.9999999999999999999e0": 9, "1.50": 1, "-1e3": -1000, "12.5e1": 125, ".5": 0, "1e30": None, "0e99999999999": 0,
+             "7e-99999999999": 0, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "922337203685477580.7e1": 2**63 - 1,
+             "1d": None, "": None, "e5": None}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", read_integer(F.col("t")).alias("n")).collect()
+    assert {r["t"]: r["n"] for r in rows} == cases
