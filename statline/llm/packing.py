@@ -22,11 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
+from statline.llm.batches import parts
 from statline.session import stage_table
 
 ID = np.dtype("<u4")
-CHARS_AT_ONCE = 2_000_000
-CACHED_WORDS = 300_000
+BYTES_AT_ONCE = 2_000_000
+CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 5_000
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: A source with less than this share of all tokens waits in a queue with others like it.
@@ -84,36 +85,22 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    first = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= CHARS_AT_ONCE:
-            yield first, i + 1
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
-
-
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Documents' ids, each followed by ``end_id``, with their place in the task's queue of their source."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, queued = TaskContext.get().partitionId(), {}
         end = np.array([end_id], ID).tobytes()
-        for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for first, last in _chunks(texts):
-                ids = [x + end for x in _encoder(tokenizer_file).encode(texts[first:last])]
-                sources = batch["source"][first:last]
-                starts = []
-                for source, x in zip(sources.to_pylist(), ids):
-                    starts.append(queued.get(source, 0))
-                    queued[source] = starts[-1] + len(x) // ID.itemsize
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][first:last], sources, pa.array([part] * len(ids), pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array([len(x) // ID.itemsize for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary())],
-                    names=["doc_id", "source", "part", "start", "doc_tokens", "ids"])
+        for batch in parts(batches, "text", BYTES_AT_ONCE):
+            ids = [x + end for x in _encoder(tokenizer_file).encode([t or "" for t in batch["text"].to_pylist()])]
+            starts = []
+            for source, x in zip(batch["source"].to_pylist(), ids):
+                starts.append(queued.get(source, 0))
+                queued[source] = starts[-1] + len(x) // ID.itemsize
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["source"], pa.array([part] * len(ids), pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array([len(x) // ID.itemsize for x in ids], pa.int64()),
+                 pa.array(ids, pa.binary())],
+                names=["doc_id", "source", "part", "start", "doc_tokens", "ids"])
     return docs.select("doc_id", "text", F.col("source").cast("string").alias("source")).mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, part int, start long, doc_tokens long, ids binary")
 
@@ -169,16 +156,16 @@ class Layout:
         place[whole] = (slots_before(slot[whole], q[whole], self.slots, self.rates) * quantum
                         + begin[whole] % quantum)
         start = begin - first[run]
-        parts = [(run, start, size, place)]
+        cut = [(run, start, size, place)]
         while True:  # rests may cross the end of a sequence
-            run, start, size, place = parts[-1]
+            run, start, size, place = cut[-1]
             fits = np.minimum(size, self._end(place) - place)
-            parts[-1] = (run, start, fits, place)
+            cut[-1] = (run, start, fits, place)
             over = size > fits
             if not over.any():
                 break
-            parts.append((run[over], (start + fits)[over], (size - fits)[over], (place + fits)[over]))
-        run, start, size, place = (np.concatenate(x) for x in zip(*parts))
+            cut.append((run[over], (start + fits)[over], (size - fits)[over], (place + fits)[over]))
+        run, start, size, place = (np.concatenate(x) for x in zip(*cut))
         sequence, offset = self._sequence(place)
         return run, start, size, sequence, offset
 
@@ -210,22 +197,22 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1, wi
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens = stage_table(tokenize(docs, tokenizer_file, end_id), "tokens")
-    parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
+    stretches = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
     source_tokens = F.sum("tokens").over(Window.partitionBy("source"))
-    total = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("all")).first()["all"]
-    parts = parts.withColumn("rare", source_tokens < LEAST_SHARE * total) \
+    total = stretches.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("all")).first()["all"]
+    stretches = stretches.withColumn("rare", source_tokens < LEAST_SHARE * total) \
         .withColumn("queue", F.when(~F.col("rare"), F.col("source")))
     line = Window.partitionBy("rare", "queue").orderBy(F.col("source").asc_nulls_first(), "part")
-    parts = stage_table(parts.withColumn("base", F.sum("tokens").over(line) - F.col("tokens")), "queue-parts")
+    stretches = stage_table(stretches.withColumn("base", F.sum("tokens").over(line) - F.col("tokens")), "queue-parts")
     # At most 1 / LEAST_SHARE queues and the one for rare sources.
-    queues = parts.groupBy("rare", "queue").agg(F.sum("tokens").alias("tokens")).collect()
+    queues = stretches.groupBy("rare", "queue").agg(F.sum("tokens").alias("tokens")).collect()
     queues.sort(key=lambda r: (r["rare"], r["queue"] is None, r["queue"] or ""))
     numbers = {(r["rare"], r["queue"]): i for i, r in enumerate(queues)}
     rates = [(targets or {}).get(r["queue"], 1) for r in queues] if targets else None
     layout = Layout([r["tokens"] for r in queues], window, quantum, rates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "ids", 2 * BYTES_AT_ONCE):
             queue = np.array([numbers[k] for k in zip(batch["rare"].to_pylist(), batch["queue"].to_pylist())], np.int64)
             row, start, length, sequence, offset = layout.pieces(
                 queue, batch["place"].to_numpy(), batch["doc_tokens"].to_numpy())
@@ -237,7 +224,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1, wi
                 names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     placed = tokens.join(
-        parts.select(F.col("source").alias("s"), F.col("part").alias("p"), "rare", "queue", "base"),
+        stretches.select(F.col("source").alias("s"), F.col("part").alias("p"), "rare", "queue", "base"),
         F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
     return placed.select("doc_id", "rare", "queue", (F.col("base") + F.col("start")).alias("place"), "doc_tokens", "ids").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

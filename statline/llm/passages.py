@@ -22,7 +22,9 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-CHARS_AT_ONCE = 8_000_000
+from statline.llm.batches import parts
+
+BYTES_AT_ONCE = 8_000_000
 BUCKET_CHARS = 32_000_000
 ANCHOR = 3
 NO_ID = (1 << 63) - 1
@@ -158,11 +160,8 @@ def _unpack(packed: bytes):
 
 def _split_texts(width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chars = np.cumsum(pc.binary_length(batch["text"].fill_null("")).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(chars // CHARS_AT_ONCE)) + 1 if len(chars) else []
-            for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
-                yield from send(batch.slice(first, last - first))
+        for batch in parts(batches, "text", BYTES_AT_ONCE):
+            yield from send(batch)
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words(batch["text"])
@@ -219,7 +218,7 @@ def _compare(width: int):
 
 
 def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches, "text", BYTES_AT_ONCE):
         texts, total, removed = [], [], []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
             words = (text or "").encode().split()

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from statline.llm.batches import parts
 from statline.llm.joins import broadcast_if_small
 from statline.session import stage_table
 
@@ -59,7 +60,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     """(gram, count, trusted) over all texts, summed within each task first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, trusted = np.zeros(ALPHABET ** ORDER, np.int32), np.zeros(ALPHABET ** ORDER, np.int32)
-        for batch in batches:
+        for batch in parts(batches, "text", 8_000_000):
             for text, trust in zip(batch["text"].to_pylist(), batch["trust"].to_pylist()):
                 for part in grams(text or ""):
                     np.add.at(trusted if trust else counts, part, 1)
