@@ -26,8 +26,8 @@ from statline.llm.batches import parts
 from statline.session import stage_table
 
 ID = np.dtype("<u4")
-BYTES_AT_ONCE = 2_000_000
-CACHED_WORDS = 200_000
+BYTES_AT_ONCE = 1_000_000
+CACHED_WORDS = 120_000
 WORDS_AT_ONCE = 5_000
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: A source with less than this share of all tokens waits in a queue with others like it.
