@@ -9,8 +9,8 @@ apart with the first check it fails, so it can be reprocessed.
 Plan shape: per reply, the wanted set is selected and each header's position
 found once. The rows are then exploded (``posexplode_outer``, so a request
 without rows keeps one placeholder row), cells are read by position and typed
-in ordinary projections, which whole-stage code generation compiles with
-common subexpressions shared. Per-request checks are window aggregates over
+in generated projections with common subexpressions shared; unusual number
+forms are evaluated outside them. Per-request checks are window aggregates over
 ``request_id``: the rows of a request already sit in one partition after the
 single shuffle that chose the final reply, so this needs a local sort only.
 """
