@@ -9,6 +9,17 @@ _JSON_WS = "[ \\t\\n\\r]*"
 OBJECT_TEXT = "^" + _JSON_WS + "\\{"
 EMPTY_OBJECT_TEXT = "^" + _JSON_WS + "\\{" + _JSON_WS + "\\}" + _JSON_WS + "$"
 
+# Numbers are parsed as strings between two noncharacters, which no text holds. So they
+# keep their spelling (1.50, 1e3) and stay apart from real strings.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+_NOT_NUMBERS = r'(?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
+
+
+def mark_numbers(json_text: Column) -> Column:
+    """JSON text with every number as a marked string; malformed numbers stay malformed."""
+    return F.regexp_replace(json_text, rf"\G({_NOT_NUMBERS})({_NUMBER})", f'$1"{_OPEN}$2{_CLOSE}"')
+
 
 def member(v: Column, name: str) -> Column:
     """Member ``name`` of an object as a Variant; JSON null stays a (non-NULL) value."""
@@ -27,12 +38,7 @@ def is_object(v: Column) -> Column:
 
 def is_string(v: Column) -> Column:
     """Whether a Variant value is a JSON string."""
-    return F.schema_of_variant(v) == F.lit("STRING")
-
-
-def is_number(v: Column) -> Column:
-    """Whether a Variant value is a JSON number with a fraction or exponent."""
-    return F.schema_of_variant(v).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return (F.schema_of_variant(v) == F.lit("STRING")) & ~F.variant_get(v, "$", "string").startswith(_OPEN)
 
 
 def string_value(v: Column) -> Column:
@@ -41,38 +47,8 @@ def string_value(v: Column) -> Column:
 
 
 def cell_text(v: Column) -> Column:
-    """A cell as text: string content, JSON text for other values, NULL for null."""
+    """A cell as text: string content, numbers as spelled, JSON text for other values, NULL for null."""
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(is_string(v), F.variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
-
-
-# Spelling of a JSON number that the JVM printed in scientific form
-# (d.dddE±x): positional when 1e-4 <= |x| < 1e16, otherwise d.ddde±XX, with at
-# least one fractional digit in positional form. This is how the shortest
-# round-trip text of a double is written in the replies.
-_SCI = r"^(-?)([0-9])\.([0-9]*)E(-?[0-9]+)$"
-
-
-def number_spelling(text: Column) -> Column:
-    """Rewrite a JVM double text (``1.740089203E9``) in the replies' spelling."""
-    sign = F.regexp_extract(text, _SCI, 1)
-    digits = F.regexp_replace(F.concat(F.regexp_extract(text, _SCI, 2),
-                                       F.regexp_extract(text, _SCI, 3)), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(text, _SCI, 4).cast("int")
-    n = F.length(digits)
-    whole = F.when(n > exp + 1, F.substring(digits, F.lit(1), exp + 1)) \
-        .otherwise(F.rpad(digits, exp + 1, "0"))
-    positive = F.concat(whole, F.lit("."), F.when(
-        n > exp + 1, F.substring(digits, exp + 2, F.lit(1 << 20))).otherwise(F.lit("0")))
-    negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mantissa = F.concat(F.substring(digits, 1, 1),
-                        F.when(n > 1, F.concat(F.lit("."), F.substring(digits, F.lit(2), F.lit(1 << 20))))
-                        .otherwise(F.lit("")))
-    sci = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    body = (F.when((exp >= 0) & (exp < 16), positive)
-            .when((exp < 0) & (exp >= -4), negative)
-            .otherwise(sci))
-    return F.when(text.rlike(_SCI), F.concat(sign, body)).otherwise(text)
+            .when(F.schema_of_variant(v) == F.lit("STRING"),
+                  F.translate(F.variant_get(v, "$", "string"), _OPEN + _CLOSE, ""))
+            .otherwise(F.regexp_replace(F.to_json(v), f'"{_OPEN}([^{_CLOSE}]*){_CLOSE}"', "$1")))

@@ -38,12 +38,10 @@ CAREER_ROW_COLUMNS = (["request_id", "requested_player_id", "row_position"]
                       + [h.lower() for h in CAREER_HEADERS])
 
 
-def request_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None,
-                  exact_text: bool = False) -> DataFrame:
+def request_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = None) -> DataFrame:
     """One row per request with its outcome, chosen set, findings and ``recs``
     (header-to-text records, as listed by the explode report)."""
-    final = final_replies(replies, keep_body=exact_text)
-    return build_records(check_headers(select_sets(final, spec), spec), row_limit, exact_text)
+    return build_records(check_headers(select_sets(final_replies(replies), spec), spec), row_limit)
 
 
 def _request_columns(spec: SourceSpec) -> list[str]:

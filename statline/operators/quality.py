@@ -72,8 +72,11 @@ def relationship_checks(published: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for table in STAR_TABLES:
         for column, parent, parent_column, null_ok in table.foreign_keys:
-            orphans = orphan_child_rows(published, table, column, parent, parent_column, null_ok)
-            n = orphans.agg(F.count(F.lit(1)).alias("n"))
+            # Count per reference first: the join sees each value once, however hot it is.
+            counted = published[table.name].groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+            orphans = orphan_child_rows({**published, table.name: counted}, table, column, parent,
+                                        parent_column, null_ok)
+            n = orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
             rows.append(n.select(
                 F.lit("relationship").alias("kind"),
                 F.lit(f"{table.name}.{column}_relationship").alias("name"),

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from statline.operators import ingest as ing
 from statline.operators.dimensions import build_team_dimension, team_attribute_conflicts
+from statline.operators.history import player_versions, unanswered
 from statline.operators.latest import (latest_career_rows, latest_player_rows, star_career,
                                        star_players)
 from statline.sources import fetch
-from statline.sources.resultsets import build_records, check_headers, select_sets
+from statline.sources.resultsets import check_headers, select_sets
 from statline.session import stage_table
 from statline.sources.tables import read_replies
 from statline.spec import CAREER, ROSTER, SourceSpec
@@ -38,14 +39,7 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed request count and a sorted sample of failed keys per endpoint."""
-    def one(spec: SourceSpec) -> DataFrame:
-        replies = read_replies(spark, data_dir, spec)
-        outcomes = fetch.fetch_outcomes(replies, spec)
-        keys = None
-        if spec.failure_key != "request_id":
-            keys = replies.groupBy("request_id").agg(F.max(spec.failure_key).alias(spec.failure_key))
-        return fetch.failure_rollup(outcomes, spec, keys)
-    return _both(one)
+    return _both(lambda s: fetch.failure_rollup(read_replies(spark, data_dir, s), s))
 
 
 def retry_wait_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +95,7 @@ def resultset_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def resultset_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional rows of valid sets as header-to-text records, with problems."""
     def one(spec: SourceSpec) -> DataFrame:
-        final = fetch.final_replies(read_replies(spark, data_dir, spec), keep_body=True)
-        recs = build_records(check_headers(select_sets(final, spec), spec), exact_text=True)
+        recs = ing.request_frame(read_replies(spark, data_dir, spec), spec)
         return recs.select(F.lit(spec.name).alias("source"), "request_id",
                            F.inline(ing.generated("recs"))) \
             .select("source", "request_id", "row_position", "record", "problem")
@@ -244,6 +237,30 @@ def latest_player_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_player_rows(rows).select(*ing.ROSTER_ROW_COLUMNS)
 
 
+def player_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each player in successive player lists, with its time span."""
+    return player_versions(roster_ingest_rows(spark, data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season lists and listed players that still lack a clean reply, with the latest reason."""
+    def requests(spec: SourceSpec, ingested: DataFrame) -> DataFrame:
+        landed = read_replies(spark, data_dir, spec).groupBy("request_id").agg(F.max("received_at").alias("last_seen"))
+        return ing.request_rows(ingested).join(landed, "request_id")
+
+    roster = ingest_table(spark, data_dir, ROSTER)
+    lists = unanswered(requests(ROSTER, roster), ["season", "league_code"])
+    listed = latest_player_rows(roster_ingest_rows(spark, data_dir, frame=roster)).select("player_id")
+    players = unanswered(
+        requests(CAREER, ingest_table(spark, data_dir, CAREER)).select(
+            F.col("requested_player_id").alias("player_id"), "request_id", "clean", "reason", "last_seen"),
+        ["player_id"], wanted=listed)
+    return lists.select(F.lit("roster").alias("source"), "season", "league_code",
+                        F.lit(None).cast("bigint").alias("player_id"), "requests", "reason") \
+        .union(players.select(F.lit("career"), F.lit(None).cast("string"), F.lit(None).cast("string"),
+                              "player_id", "requests", "reason"))
+
+
 def latest_career_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed player, the rows of the most recent clean career request."""
     career = ingest_table(spark, data_dir, CAREER)

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from statline.functions.numbers import WAIT_PATTERN
 from statline.functions.text import strip_space
-from statline.functions.variants import EMPTY_OBJECT_TEXT, OBJECT_TEXT
+from statline.functions.variants import EMPTY_OBJECT_TEXT, OBJECT_TEXT, mark_numbers
+from statline.session import stage_table
 from statline.spec import SourceSpec
 
 MAX_ATTEMPTS = 3
@@ -40,7 +41,7 @@ def with_attempt_class(replies: DataFrame, keep_parsed: bool = False) -> DataFra
     # The parser stops after the first value. As the first of exactly two list elements, a
     # body has nothing behind it. A repeated member is valid JSON; its last value counts.
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
+    listed = F.try_parse_json(F.concat(F.lit("["), mark_numbers(F.col("body")), F.lit(",0]")))
     out = replies.withColumn("listed", F.try_variant_get(F.when(status == 200, listed), "$", "array<variant>")) \
         .withColumn("parsed", F.when(F.size("listed") == 2, F.get("listed", F.lit(0)))).drop("listed")
     is_obj = F.col("parsed").isNotNull() & F.col("body").rlike(OBJECT_TEXT)
@@ -114,7 +115,7 @@ def fetch_outcomes(replies: DataFrame, spec: SourceSpec) -> DataFrame:
         "final_reply_id", "final_status", "outcome")
 
 
-def final_replies(replies: DataFrame, keep_body: bool = False) -> DataFrame:
+def final_replies(replies: DataFrame) -> DataFrame:
     """One row per request: its final reply (parsed) and the request's outcome.
 
     One shuffle by ``request_id`` brings a request's attempts together; the
@@ -136,30 +137,24 @@ def final_replies(replies: DataFrame, keep_body: bool = False) -> DataFrame:
         (F.col("reply_id") == F.col("final_reply_id"))
         | (F.col("final_reply_id").isNull() & (F.col("_n") == 1)))
     drop = [f"{p}{a}" for p in "rscw" for a in range(1, MAX_ATTEMPTS + 1)]
-    drop += ["_previous_reply", "_n", "retry_after", "error", "attempt_class"]
-    if not keep_body:
-        drop.append("body")
+    drop += ["_previous_reply", "_n", "retry_after", "error", "attempt_class", "body"]
     ok = F.col("outcome") == "ok"
     return (decided.filter(keep).drop(*drop)
             .withColumn("parsed", F.when(ok, F.col("parsed")))
             .withColumn("empty_body", ok & F.col("empty_body")))
 
 
-def failure_rollup(outcomes: DataFrame, spec: SourceSpec, request_keys: DataFrame | None = None,
-                   sample_size: int = 5) -> DataFrame:
+def failure_rollup(replies: DataFrame, spec: SourceSpec, sample_size: int = 5) -> DataFrame:
     """Failed request count and the smallest distinct failure keys of one source.
 
-    ``request_keys`` maps request_id to the key named in samples when that key
-    is not the request id itself (the requested player for career requests).
+    Failures are counted per key and written once, so bodies are read only once.
     """
-    failed = outcomes.filter(F.col("outcome") != "ok")
-    if spec.failure_key != "request_id":
-        failed = failed.join(request_keys, "request_id")
-    key = F.col(spec.failure_key)
-    counts = failed.agg(F.count(F.lit(1)).alias("failed_requests"))
-    # Distinct keys, then a top-k: the sample never holds more than sample_size keys.
-    keys = (failed.select(key.alias("k")).where(F.col("k").isNotNull()).distinct()
-            .orderBy("k").limit(sample_size)
+    failed = request_states(replies, spec).filter(F.col("outcome") != "ok")
+    per_key = stage_table(failed.groupBy(F.col(spec.failure_key).alias("k")).agg(
+        F.count(F.lit(1)).alias("requests")), f"failed-{spec.name}")
+    counts = per_key.agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("failed_requests"))
+    # A top-k: the sample never holds more than sample_size keys.
+    keys = (per_key.where(F.col("k").isNotNull()).orderBy("k").limit(sample_size)
             .agg(F.sort_array(F.collect_list("k")).alias("sample_keys")))
     return (counts.crossJoin(keys).select(
         F.lit(spec.name).alias("source"), "failed_requests",

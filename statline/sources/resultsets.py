@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from statline.functions.variants import (as_array, cell_text, is_number, is_object, is_string,
-                                         member, number_spelling, string_value)
+from statline.functions.variants import (as_array, cell_text, is_object, is_string, member,
+                                         string_value)
 from statline.spec import SourceSpec
 
 FINDING = "struct<severity:string,issue:string,column_name:string>"
@@ -67,12 +67,6 @@ def _selection_steps(spec: SourceSpec) -> list:
               .when(F.col("empty_body"), F.lit("empty_payload"))
               .when(found, F.lit("found")).otherwise(F.lit("missing")))
     available = F.transform(F.filter("_names", lambda n: n.isNotNull()), lambda n: n["n"])
-    set_path = F.concat(
-        F.lit("$."), F.when(has_sets, F.lit("resultSets")).otherwise(F.lit("resultSet")),
-        F.when(F.col("_cand_list").isNotNull(),
-               F.concat(F.lit("["), (F.col("set_index") - 1).cast("string"), F.lit("]")))
-        .otherwise(F.lit("")),
-        F.lit(".rowSet"))
     return [
         ("with", {"_cand": F.when(has_sets, member(v, "resultSets"))
                   .otherwise(member(v, "resultSet"))}),
@@ -85,8 +79,7 @@ def _selection_steps(spec: SourceSpec) -> list:
             status.alias("status"),
             F.when(found, F.element_at("_names", F.col("set_index"))["n"]).alias("set_name"),
             F.when(~F.col("empty_body") & (F.col("outcome") == "ok"), available).alias("available"),
-            F.when(found, F.element_at("_cands", F.col("set_index"))).alias("set"),
-            F.when(found, set_path).alias("set_path")]),
+            F.when(found, F.element_at("_cands", F.col("set_index"))).alias("set")]),
         ("drop", ["_cand", "_cand_list", "_cands", "_names"]),
     ]
 
@@ -95,8 +88,7 @@ def select_sets(final: DataFrame, spec: SourceSpec) -> DataFrame:
     """Add the selection of the wanted result set to final reply rows.
 
     Adds ``status`` ('found', 'empty_payload', 'missing'), ``set_name``,
-    ``available``, ``set`` (the chosen entry), ``set_path`` (JSON path of its
-    rows in the body) and ``set_index``.
+    ``available``, ``set`` (the chosen entry) and ``set_index``.
     """
     return _apply(final, _cached_steps(final.sparkSession, "select", spec, _selection_steps))
 
@@ -133,15 +125,12 @@ def check_headers(selected: DataFrame, spec: SourceSpec) -> DataFrame:
     return _apply(selected, _cached_steps(selected.sparkSession, "headers", spec, _header_steps))
 
 
-def build_records(checked: DataFrame, row_limit: int | None = None,
-                  exact_text: bool = False) -> DataFrame:
+def build_records(checked: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Add ``recs``: one struct per rowSet element of a found, drift-free set.
 
     A list element as wide as the headers becomes a header-to-text map in which
     the later of two equal headers wins; other elements get a ``problem``. With
-    ``row_limit`` only the first elements are kept. With ``exact_text`` the
-    cell text is read from the body text (numbers keep their spelling, such as
-    ``12.0``) instead of from the parsed value.
+    ``row_limit`` only the first elements are kept. Numbers keep their spelling.
     """
     explodable = F.coalesce((F.col("status") == "found") & ~F.col("drift_error"), F.lit(False))
     staged = checked.withColumn("_rows", F.when(explodable, F.col("rows")))
@@ -154,24 +143,14 @@ def build_records(checked: DataFrame, row_limit: int | None = None,
                     lambda i: (i <= n) & ((n + 1 - F.array_position(F.reverse(h), F.element_at(h, i))) == i))
     staged = staged.withColumn("_keep", F.when(explodable, keep))
     staged = staged.withColumn("_keys", F.transform("_keep", lambda i: F.element_at(h, i)))
-    if exact_text:
-        staged = staged.withColumn(
-            "_row_text", F.from_json(F.call_function("get_json_object", F.col("body"), F.col("set_path")),
-                                    "array<string>"))
 
     def record(e: Column, i: Column) -> Column:
         cells = as_array(e)
         problem = (F.when(cells.isNull(), F.lit("not_a_list"))
                    .when(F.size(cells) != n, F.lit("wrong_width")))
-        if exact_text:
-            text_cells = F.from_json(F.element_at("_row_text", i + 1), "array<string>")
-            values = F.transform("_keep", lambda j: F.when(
-                is_number(F.element_at(cells, j)),
-                number_spelling(F.element_at(text_cells, j))).otherwise(F.element_at(text_cells, j)))
-        else:
-            values = F.transform("_keep", lambda j: cell_text(F.element_at(cells, j)))
+        values = F.transform("_keep", lambda j: cell_text(F.element_at(cells, j)))
         return F.struct((i + 1).cast("int").alias("row_position"), problem.alias("problem"),
                         F.when(problem.isNull(), F.map_from_arrays("_keys", values)).alias("record"))
 
     staged = staged.withColumn("recs", F.transform("_rows", record))
-    return staged.drop("_rows", "_keep", "_keys", *(["_row_text"] if exact_text else []))
+    return staged.drop("_rows", "_keep", "_keys")

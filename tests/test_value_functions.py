@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.numbers import normalize_code, read_double, read_integer
 from statline.functions.text import clean_text
+from statline.functions.variants import as_array, cell_text, mark_numbers
 
 ODD = [None, "", " ", " ", "12", " 12 ", "+12", "-12", "12.0", "12.9", "-12.9", ".5", "5.",
        "-.5", "1e3", "1E-2", "-1.5e1", "1d", "1f", "0x1p3", "12x", "N/A", "nan", "-inf",
@@ -62,3 +63,14 @@ def test_integers_are_truncated_exactly(spark):
              "1d": None, "": None, "e5": None}
     rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", read_integer(F.col("t")).alias("n")).collect()
     assert {r["t"]: r["n"] for r in rows} == cases
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up JSON: numbers beside text that looks like numbers, escapes, long text and nested values.
+    cells = '[1.50, 1e3, 1E+30, 0.0, -0, 12, "7", "a\\\\\\"3, 4", "", null, true, {"k": [1.0, "2"]}, "' + "x1 " * 50_000 + '"]'
+    values = spark.createDataFrame([(cells,)], "j string").select(
+        F.transform(as_array(F.try_parse_json(mark_numbers(F.col("j")))), cell_text)).first()[0]
+    assert values[:-1] == ["1.50", "1e3", "1E+30", "0.0", "-0", "12", "7", 'a\\"3, 4', "", None, "true", '{"k":[1.0,"2"]}']
+    assert values[-1] == "x1 " * 50_000
+    malformed = spark.createDataFrame([("[01]",), ("[1.]",), ("[-]",), ("[1x]",), ("[1 2]",)], "j string")
+    assert malformed.where(F.try_parse_json(mark_numbers(F.col("j"))).isNotNull()).count() == 0
