@@ -190,7 +190,7 @@ def _ingest_columns(spark: SparkSession, spec: SourceSpec, row_limit: int | None
                .when(F.size("_cells") != F.col("n_headers"), F.lit("wrong_width")))
     good = F.col("_pos").isNotNull() & problem.isNull()
     raw_cols = [F.when(good & (F.col(f"pos_{hd}") > 0),
-                       cell_text(F.element_at("_cells", F.col(f"pos_{hd}")))).alias(_raw(hd))
+                       F.element_at("_cells", F.col(f"pos_{hd}"))).alias(_raw(hd))
                 for hd in _headers_used(spec)]
     w = Window.partitionBy("request_id")
     flags = [
@@ -216,7 +216,8 @@ def _ingest_columns(spark: SparkSession, spec: SourceSpec, row_limit: int | None
                    F.when(is_explodable(), rows).alias("_rows")],
         "positions": list(positions),
         "explode": F.posexplode_outer("_rows").alias("_pos", "_element"),
-        "cells": as_array(F.col("_element")),
+        # One lambda for all cells keeps the generated code of the many columns small.
+        "cells": F.transform(as_array(F.col("_element")), cell_text),
         "rows": [(F.col("_pos") + 1).cast("int").alias("row_position"), problem.alias("problem"),
                  good.alias("good"), *raw_cols],
         "typed": _typed_columns(spec),
