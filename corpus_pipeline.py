@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from statline.llm.mixing import mixed_documents
 from statline.llm.packing import pack
 from statline.llm.perplexity import judge_by_perplexity
-from statline.llm.simhash import near_duplicate_groups
+from statline.llm.simhash import keep_one_per_group
 from statline.llm.templates import drop_recurring_lines
 from statline.session import stage_table
 from statline.sources.tables import table_path
@@ -32,10 +32,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = stage_table(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                        .select(F.col("doc_id").alias("first_id")).distinct(), "first-documents")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
+    return keep_one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -124,6 +124,18 @@ def linked_fingerprints(fps: DataFrame, max_bits: int, segments: int) -> DataFra
     return stars.union(found)
 
 
+def _rooted_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """Distinct fingerprints with their group's ``root`` and the ``first`` of their documents."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    fps = stage_table(prints.groupBy("fp").agg(first.alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
+    roots = stage_table(connected_components(linked_fingerprints(fps.select("fp", "copies"), max_bits, segments)), "fingerprint-roots")
+    return fps.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return stage_table(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), shingle_words).alias("fp")), "fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id it is linked to, directly or not.
 
@@ -132,11 +144,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     another. Rows repeated in full stay. Null ids never name a component unless it has
     no other id. An empty table gives an empty result.
     """
-    prints = stage_table(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    fps = stage_table(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-fingerprints")
-    roots = stage_table(connected_components(linked_fingerprints(fps, max_bits, segments)), "fingerprint-roots")
-    rooted = fps.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    prints = _fingerprinted(docs, shingle_words)
+    rooted = _rooted_fingerprints(prints, max_bits, segments)
+    named = rooted.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     groups = stage_table(rooted.join(named, "root").select("fp", "component_id"), "fingerprint-groups")
     return prints.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
+    """The documents without near duplicates: of each group, the one with the smallest doc_id stays.
+
+    Returns the columns of ``docs``. Groups are those of ``near_duplicate_groups``. Null ids
+    come last. Different texts under one id, or without an id, are different documents: a
+    group that has several under its smallest id keeps one of them. Of rows repeated in full
+    one stays, as does one of all texts without words. An empty table gives an empty result.
+    """
+    rooted = _rooted_fingerprints(_fingerprinted(docs, shingle_words), max_bits, segments)
+    first = stage_table(rooted.groupBy("root").agg(F.min("first").alias("first"))
+                        .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "first-documents")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return rows.join(first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("hash") == F.col("first_hash")), "left_semi") \
+        .dropDuplicates(["id", "hash"]).select("doc.*")

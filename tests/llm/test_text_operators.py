@@ -30,7 +30,7 @@ def labels(spark):
 
 def test_empty_tables(spark, labels):
     none = spark.createDataFrame([], SCHEMA)
-    for result in (passages.remove_repeated_passages(none), simhash.near_duplicate_groups(none), packing.pack(none),
+    for result in (passages.remove_repeated_passages(none), simhash.near_duplicate_groups(none), simhash.keep_one_per_group(none), packing.pack(none),
                    divergence.judge_by_divergence(none), mixing.mix_sources(none), mixing.mixed_documents(none),
                    templates.drop_recurring_lines(none), surrogates.replace_personal_data(none, "k"),
                    toxicity.score_toxicity(none, labels, F.lit(True)),
@@ -83,6 +83,19 @@ def test_fingerprints_and_groups(spark):
     assert [found[i].component_id for i in range(len(texts))] == group
 
 
+def test_one_document_of_each_group_stays(spark, odd):
+    other, copied = prose(71, 50), prose(72, 50)
+    docs = spark.createDataFrame([row(1, copied), row(1, other), row(2, copied), row(3, other), row(None, prose(73, 50)),
+                                  row(None, prose(74, 50)), row(None, copied), row(9, None), row(8, " "), row(9, "")], SCHEMA)
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, copied), (1, other), (0, prose(73, 50)), (0, prose(74, 50)), (8, " ")])
+    groups = simhash.near_duplicate_groups(odd).where("doc_id IS NOT NULL")
+    firsts = {r.component_id for r in groups.collect()}
+    assert {r.doc_id for r in simhash.keep_one_per_group(odd).collect()} == firsts
+
+
 @pytest.mark.parametrize("segments", [2, 3, 5])
 def test_crowded_table_entries_keep_all_connections(spark, segments):
     rng = np.random.default_rng(7)
