@@ -1,14 +1,18 @@
-"""Judge text quality by its perplexity under a Kneser-Ney n-gram model.
+"""Judge text quality by its perplexity under a Kneser-Ney model of word pairs.
 
-The model is an interpolated modified Kneser-Ney model of character classes,
-trained on trusted text. Counts are gathered by every task for its own texts,
-summed in shards, and joined, order by order, to all n-grams that occur in the
-documents. That gives one probability per n-gram, of which there can be no more
-than the alphabet allows (5.3 million for four characters), so scoring looks
-them up in a table of bounded size and no text is shuffled.
+The model is an interpolated modified Kneser-Ney model trained on trusted text. Words
+are runs of letters and digits; other signs, and characters of scripts that set no
+blanks, count one by one. Half of the texts (by a hash) are judged by the trusted
+texts of the other half, so that no text is judged by itself or by its copies.
+
+The logarithm of a text's probability is a sum of one weight for each word and pair in
+it, with nothing for pairs that the model lacks. So the model is one table of weights
+that grows with the trusted text. The most frequent weights are sent to every task; the
+others are joined, in shards, to the words and pairs of each text.
 
 Text is doubtful if it is less likely than nearly all trusted text of its language,
-or more: repetition is as easy to predict as noise is hard.
+or more, or if much of it repeats what stands just before: a repeated word is easy to
+predict, but not for a model that doesn't know the word.
 """
 
 from __future__ import annotations
@@ -17,114 +21,185 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F
 
 from statline.llm.batches import parts
 from statline.llm.joins import broadcast_if_small
+from statline.llm.passages import PRIME, Words
 from statline.session import stage_table
 
-ORDER = 4
-CHARS_AT_ONCE = 2_000_000
-
-#: Characters with a code of their own; others share one by kind.
-OWN = " \nabcdefghijklmnopqrstuvwxyz.,àâäáçéèêëíîïñóôöúùûüß"
-UPPER, LOWER, DIGIT, SYMBOL, MARK = range(len(OWN), len(OWN) + 5)
-ALPHABET = len(OWN) + 5
-
-
-def _code_table() -> np.ndarray:
-    kinds = np.full(1 << 16, MARK, np.uint8)
-    for point in range(1 << 16):
-        c = chr(point)
-        kinds[point] = (OWN.index(c) if c in OWN else 0 if c.isspace() else UPPER if c.isupper() else LOWER if c.isalpha()
-                        else DIGIT if c.isdigit() else SYMBOL if c in "#*$%&|<>" else MARK)
-    return kinds
-
-
-CODES = _code_table()
-
-
-def grams(text: str) -> Iterator[np.ndarray]:
-    """The number of every n-gram, the first characters following blanks, in blocks."""
-    points = np.frombuffer((" " * (ORDER - 1) + text).encode("utf-32-le", "replace"), np.uint32)
-    for at in range(0, len(points) - ORDER + 1, CHARS_AT_ONCE):
-        codes = CODES[np.minimum(points[at:at + CHARS_AT_ONCE + ORDER - 1], (1 << 16) - 1)].astype(np.int32)
-        out = codes[:len(codes) - ORDER + 1].copy()
-        for k in range(1, ORDER):
-            out *= ALPHABET
-            out += codes[k:len(codes) - ORDER + 1 + k]
-        yield out
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, count, trusted) over all texts, summed within each task first."""
+BYTES_AT_ONCE = 8_000_000
+SHARD_CHARS = 32_000_000
+#: Weights that every task gets; 16 bytes each.
+FREQUENT = 1_000_000
+#: Stand before the first and after the last word. The lowest bit of a word tells whose model it belongs to.
+START, END = 2, 4
+#: A pair is a repetition if it is among so many before it; a text may have this share of them.
+NEAR = 8
+MOST_REPEATED = 0.3
+ALONE = r"([^\p{L}\p{M}\p{N}\s]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def word_pairs(texts: pa.Array, half: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, previous word, word) for every word and the end of each text, words as numbers."""
+    words = Words(pc.replace_substring_regex(texts, ALONE, r" \1 "))
+    sizes = words.ends - words.starts + 1
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    last = np.cumsum(sizes) - 1
+    inner = np.ones(len(text), bool)
+    inner[last] = False
+    word = np.full(len(text), END, np.uint64)
+    word[inner] = np.maximum(words.hashes, np.uint64(8))
+    previous = np.roll(word, 1)
+    previous[last - sizes + 1] = START
+    mark = half.astype(np.uint64)[text]
+    own = lambda x: (x & ~np.uint64(1) | mark).view(np.int64)
+    return text, own(previous), own(word)
+
+
+def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each pair."""
+    mixed = previous.view(np.uint64) * np.uint64(PRIME)
+    mixed = (mixed ^ mixed >> np.uint64(29)) + word.view(np.uint64)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
+
+
+def repetitions(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which pairs are also among the ``NEAR`` before them in the same text."""
+    out = np.zeros(len(keys), bool)
+    for k in range(1, NEAR + 1):
+        out[k:] |= (keys[k:] == keys[:-k]) & (text[k:] == text[:-k])
+    return out
+
+
+def count_pairs(trusted: DataFrame) -> DataFrame:
+    """(previous, word, key, n) over trusted texts, for the model that judges the other half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, trusted = np.zeros(ALPHABET ** ORDER, np.int32), np.zeros(ALPHABET ** ORDER, np.int32)
-        for batch in parts(batches, "text", 8_000_000):
-            for text, trust in zip(batch["text"].to_pylist(), batch["trust"].to_pylist()):
-                for part in grams(text or ""):
-                    np.add.at(trusted if trust else counts, part, 1)
-        found = np.flatnonzero(counts + trusted)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found), pa.array(trusted[found].astype(np.int64))], names=["gram", "trusted"])
-    return docs.select("text", "trust").mapInArrow(run, "gram long, trusted long").groupBy("gram").agg(F.sum("trusted").alias("n"))
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """The discounts of n-grams seen once, twice and more often, from how many there are of each."""
-    seen = counts.where("n > 0").agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+        for batch in parts(batches, "text", BYTES_AT_ONCE):
+            _, previous, word = word_pairs(batch["text"], 1 - (batch["hash"].to_numpy() & 1))
+            key, first, n = np.unique(pair_keys(previous, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (previous[first], word[first], key, n)],
+                                             names=["previous", "word", "key", "n"])
+    return trusted.select("hash", "text").mapInArrow(run, "previous long, word long, key long, n long") \
+        .groupBy("previous", "word", "key").agg(F.sum("n").alias("n"))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What to take from counts of one, two and more, from how many there are of each."""
+    seen = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
     n1, n2, n3, n4 = (max(1, x) for x in seen)
     y = n1 / (n1 + 2 * n2)
-    return [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    once, twice, more = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
-def gram_probabilities(counts: DataFrame) -> DataFrame:
-    """(gram, p): the probability of each n-gram's last character after the others.
+def model_weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """(key, gain, left, n) of words and pairs, and the log probability of an unknown word in each model.
 
-    The highest order uses counts; each lower one the number of different characters
-    that precede the shorter n-gram. What discounts take away is spread by the next lower
-    order, at the bottom evenly.
+    A word's own probability follows from how many different words precede it. ``gain``
+    is what knowing the word adds to the log probability of an unknown one, and what knowing
+    the pair adds to that of the word; ``left`` is the log of the share that a word leaves,
+    as the previous one, to the words' own probabilities.
     """
-    out, lower = counts.select("gram"), counts.where("n > 0")
-    joined: list[Column] = []
-    for order in range(ORDER, 0, -1):
-        size = ALPHABET ** order
-        lower = stage_table(lower, f"counts-{order}")
-        once, twice, more = _discounts(lower)
-        discount = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-        context = F.floor(F.col("gram") / ALPHABET)
-        contexts = lower.groupBy(context.alias(f"context{order}")).agg(
-            F.sum("n").alias(f"total{order}"), F.sum(discount).alias(f"spread{order}"))
-        own = lower.select(F.col("gram").alias(f"gram{order}"), (F.col("n") - discount).alias(f"kept{order}"))
-        out = out.withColumn(f"gram{order}", F.col("gram") % size) \
-            .withColumn(f"context{order}", F.floor(F.col(f"gram{order}") / ALPHABET)) \
-            .join(own, f"gram{order}", "left").join(contexts, f"context{order}", "left")
-        joined.append((F.coalesce(F.col(f"kept{order}") / F.col(f"total{order}"), F.lit(0.0)),
-                       F.coalesce(F.col(f"spread{order}") / F.col(f"total{order}"), F.lit(1.0))))
-        lower = lower.groupBy((F.col("gram") % (size // ALPHABET)).alias("gram")).agg(F.count("*").alias("n"))
-    p = F.lit(1.0 / ALPHABET)
-    for kept, spread in reversed(joined):
-        p = kept + spread * p
-    return out.select("gram", p.alias("p"))
-
-
-def perplexities(spark: SparkSession, probabilities: DataFrame) -> Column:
-    """A column expression for the perplexity of ``text``; null for empty texts."""
-    table = np.zeros(ALPHABET ** ORDER, np.float32)
-    found = probabilities.select(F.col("gram").cast("int"), F.log("p").cast("float").alias("p")).toArrow()
-    table[found["gram"].to_numpy()] = found["p"].to_numpy()
-    shared = spark.sparkContext.broadcast(table)
-
-    @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            sums = [shared.value[part].sum(dtype=float) for part in grams(text or "")]
-            out.append(float(np.exp(-sum(sums) / len(text))) if text else None)
-        return pa.array(out, pa.float64())
-    return scored("text")
-
-
+    discount = _discount(pairs)
+    contexts = pairs.groupBy(F.col("previous").alias("context")).agg(
+        F.sum("n").alias("total"), F.sum(discount).alias("spread"))
+    contexts = stage_table(contexts, "contexts")
+    words = stage_table(pairs.groupBy("word").agg(F.count("*").alias("n")), "words")
+    own = _discount(words)
+    half = F.col("word").bitwiseAND(F.lit(1))
+    sums = {r["half"]: r for r in words.groupBy(half.alias("half")).agg(
+        F.sum("n").alias("total"), F.sum(own).alias("spread"), F.count("*").alias("words")).collect()}
+    unknown = {h: r["spread"] / r["total"] / (r["words"] + 1) for h, r in sums.items()}
+    of_half = lambda values: F.when(half == 1, F.lit(float(values.get(1, 1)))).otherwise(F.lit(float(values.get(0, 1))))
+    rest = of_half(unknown)
+    words = words.select("word", F.col("n").alias("before"), ((F.col("n") - own) / of_half({h: r["total"] for h, r in sums.items()}) + rest).alias("p"),
+                         rest.alias("rest"))
+    single = words.join(contexts, F.col("word") == F.col("context"), "full").select(
+        F.coalesce("word", "context").alias("key"),
+        F.coalesce(F.log(F.col("p") / F.col("rest")), F.lit(0.0)).alias("gain"),
+        F.coalesce(F.log(F.col("spread") / F.col("total")), F.lit(0.0)).alias("left"),
+        F.coalesce("total", "before").alias("n"))
+    double = pairs.withColumn("kept", F.col("n") - discount).join(contexts, F.col("previous") == F.col("context")).join(words, "word") \
+        .select("key", F.log1p(F.col("kept") / (F.col("spread") * F.col("p"))).alias("gain"), F.lit(0.0).alias("left"), "n")
+    return single.union(double), {h: float(np.log(p)) for h, p in unknown.items()}
+
+
+def _look_up(keys: np.ndarray, table: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is in the sorted table, and its weight or 0."""
+    if not len(table):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    found = table[at] == keys
+    return found, np.where(found, weights[at], 0.0)
+
+
+SENT = "shard long, hash long, total double, words long, repeated long, texts binary, keys binary, owners binary"
+
+
+def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(hash, perplexity, repeated) of all non-empty texts, given as (hash, text), by a model of the trusted ones.
+
+    ``repeated`` is the share of words that repeat what stands just before them.
+    """
+    spark = texts.sparkSession
+    weights, unknown = model_weights(stage_table(count_pairs(trusted), "word-pairs"))
+    weights = stage_table(weights.select("key", (F.col("gain") + F.col("left")).alias("weight"), "n"), "weights")
+    frequent = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "weight").toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
+    shards = 1 + texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // SHARD_CHARS
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("shard", pa.int64()), ("hash", pa.int64()), ("total", pa.float64()), ("words", pa.int64()),
+                            ("repeated", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary()), ("owners", pa.binary())])
+        for batch in parts(batches, "text", BYTES_AT_ONCE):
+            hashes = batch["hash"].to_numpy()
+            text, previous, word = word_pairs(batch["text"], hashes & 1)
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            pairs = pair_keys(previous, word)
+            keys = np.concatenate([word, pairs, previous[first]])
+            owner = np.concatenate([text, text, text[first]])
+            found, weight = _look_up(keys, *shared.value)
+            totals = np.bincount(owner, weight, len(hashes))
+            n = len(hashes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.abs(hashes % shards)), pa.array(hashes), pa.array(totals), pa.array(np.bincount(text, minlength=n)),
+                 pa.array(np.bincount(text[repetitions(text, pairs)], minlength=n)), *[pa.nulls(n, pa.binary())] * 3], schema=schema)
+            keys, owner = keys[~found], owner[~found].astype("<u4")
+            shard = keys.view(np.uint64) % np.uint64(shards)
+            order = np.argsort(shard, kind="stable")
+            keys, owner, shard = keys[order], owner[order], shard[order]
+            cuts = [*np.flatnonzero(np.diff(shard.astype(np.int64), prepend=-1)).tolist(), len(shard)]
+            for a, b in zip(cuts, cuts[1:]):
+                used, own = np.unique(owner[a:b], return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(
+                    (int(shard[a]), None, None, None, None, hashes[used].tobytes(), keys[a:b].tobytes(), own.astype("<u4").tobytes()), schema)], schema=schema)
+
+    def add(sent: pa.Table, model: pa.Table) -> pa.Table:
+        model = model.sort_by("key")
+        table, weight = model["key"].to_numpy(), model["weight"].to_numpy()
+        whole = sent.filter(pc.is_valid(sent["hash"])).select(["hash", "total", "words", "repeated"])
+        out = [whole]
+        for row in sent.filter(pc.is_null(sent["hash"])).select(["texts", "keys", "owners"]).to_pylist():
+            _, found = _look_up(np.frombuffer(row["keys"], np.int64), table, weight)
+            hashes = np.frombuffer(row["texts"], np.int64)
+            totals = np.bincount(np.frombuffer(row["owners"], "<u4"), found, len(hashes))
+            some = totals != 0
+            none = pa.nulls(int(some.sum()), pa.int64())
+            out.append(pa.table({"hash": hashes[some], "total": totals[some], "words": none, "repeated": none}))
+        return pa.concat_tables(out)
+
+    shard = F.expr(f"CAST(CAST(key AS DECIMAL(20)) + IF(key < 0, 18446744073709551616BD, 0BD) AS DECIMAL(20)) % {shards}").cast("long")
+    sums = texts.where("text <> ''").mapInArrow(send, SENT).groupBy("shard").cogroup(
+        weights.select(shard.alias("shard"), "key", "weight").groupBy("shard")).applyInArrow(add, "hash long, total double, words long, repeated long")
+    # A text that occurs several times has its sums as often.
+    half = F.col("hash").bitwiseAND(F.lit(1))
+    rest = F.when(half == 1, F.lit(unknown.get(1))).otherwise(F.lit(unknown.get(0))).cast("double")
+    return sums.groupBy("hash").agg(*[F.sum(c).alias(c) for c in ("total", "words", "repeated")]) \
+        .select("hash", F.exp(-F.col("total") / F.col("words") - rest).alias("perplexity"),
+                (F.col("repeated") / F.col("words")).alias("repeated"))
 def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, margin: float = 2.0,
                         least_documents: int = 200) -> DataFrame:
     """The columns of ``docs`` as struct ``doc`` with ``perplexity``, ``excess`` and ``kept``.
@@ -132,32 +207,35 @@ def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float
     ``trusted_ids`` has the doc_id of trusted documents. ``excess`` is how far the log
     perplexity lies from the median of trusted text in the same language, times the root of the
     text's length, since short texts vary more. A document is kept while its excess is within
-    ``margin`` times the upper and lower ``quantile`` of trusted text in its language. Languages that
+    ``margin`` times the upper and lower ``quantile`` of trusted text in its language, and
+    no more than ``MOST_REPEATED`` of its words are repetitions. Languages that
     are null or have fewer than ``least_documents`` trusted documents take the limits of all.
 
     Null and empty texts have no perplexity and are rejected. Without trusted documents
-    nothing else is. Repeated rows are judged alike; an empty table gives an empty result.
+    there is no perplexity to judge by. Repeated rows are judged alike; an empty table gives an empty result.
     """
     trusted = stage_table(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), "trusted-ids")
     trusted = broadcast_if_small(trusted)
-    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-    counts = count_grams(marked.select("text", F.col("trusted_id").isNotNull().alias("trust")))
-    perplexity = perplexities(docs.sparkSession, gram_probabilities(stage_table(counts, "gram-counts")))
+    is_trusted = F.col("doc_id") == F.col("trusted_id")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    found = stage_table(perplexities(
+        texts.select("hash", "text"), texts.where("text <> ''").join(trusted, is_trusted, "left_semi")), "perplexities")
+    found = broadcast_if_small(found)
+    scored = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "lang", F.length("text").alias("length"),
+                         F.xxhash64("text").alias("hash")).join(found, "hash", "left")
 
     excess = (F.log("perplexity") - F.col("median")) * F.sqrt("length")
-    sample = stage_table(
-        docs.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi").where("text <> ''")
-        .select("lang", F.length("text").alias("length"), perplexity.alias("perplexity")), "trusted-perplexities")
+    sample = stage_table(scored.join(trusted, is_trusted, "left_semi").where("perplexity IS NOT NULL")
+                         .select("lang", "length", "perplexity"), "trusted-perplexities")
     medians = _per_language(sample, F.percentile_approx(F.log("perplexity"), F.lit(0.5)).alias("median"), least_documents)
     limits = _per_language(
         _with_language(sample, medians).withColumn("excess", excess),
         F.percentile_approx("excess", F.array(F.lit(1 - quantile), F.lit(quantile))).alias("limits"), least_documents)
 
-    scored = docs.select(F.struct(*docs.columns).alias("doc"), "lang", F.length("text").alias("length"), perplexity.alias("perplexity"))
     judged = _with_language(_with_language(scored, medians), limits).withColumn("excess", excess)
     inside = F.col("excess").between(margin * F.col("limits")[0], margin * F.col("limits")[1])
     return judged.select("doc", "perplexity", "excess", (
-        F.col("perplexity").isNotNull() & F.coalesce(inside, F.lit(True))).alias("kept"))
+        F.coalesce(F.col("length") > 0, F.lit(False)) & (F.coalesce("repeated", F.lit(0.0)) <= MOST_REPEATED) & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
 def _per_language(rows: DataFrame, measure: Column, least_documents: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on texts against plain brute-force versions."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -252,10 +253,28 @@ def test_perplexity_model_sums_to_one_and_separates(spark, odd, labels):
     trusted = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
     judged = perplexity.judge_by_perplexity(docs, trusted, least_documents=5).collect()
     assert [r["doc"]["doc_id"] for r in judged if not r.kept] == [90]
-    counts = perplexity.count_grams(docs.select("text", F.lit(True).alias("trust")))
-    context = counts.where("n > 0").first()["gram"] // perplexity.ALPHABET
-    grams = spark.range(perplexity.ALPHABET).select((F.lit(context * perplexity.ALPHABET) + F.col("id")).alias("gram"))
-    every = counts.join(grams, "gram", "full").select("gram", F.coalesce("n", F.lit(0)).alias("n"))
-    p = perplexity.gram_probabilities(every).join(grams, "gram").agg(F.sum("p")).first()[0]
-    assert p == pytest.approx(1)
+    pairs = perplexity.count_pairs(docs.select("text", F.lit(0).cast("long").alias("hash"))).cache()
+    weights, unknown = perplexity.model_weights(pairs)
+    weights = {r.key: r for r in weights.collect()}
+    words = {r.word for r in pairs.select("word").distinct().collect()}
+    context = pairs.groupBy("previous").count().orderBy(F.desc("count")).first()["previous"]
+    keys = perplexity.pair_keys(np.full(len(words), context), np.array(list(words)))
+    gains = [weights[w].gain + (weights[int(k)].gain if int(k) in weights else 0) for w, k in zip(words, keys)]
+    assert np.exp(unknown[1] + weights[context].left + np.array([0, *gains])).sum() == pytest.approx(1)
     assert len(perplexity.judge_by_perplexity(odd, labels.where("quality = 1")).collect()) == odd.count()
+
+
+def test_perplexity_sees_the_order_of_words_in_any_script(spark):
+    # Made-up Cyrillic words, each followed by one of three others; shuffled ones are the bad texts.
+    words = [a + b for a in "бвгджзклмнпрст" for b in ("ано", "ели", "ору", "ыша", "юме")]
+
+    def text(seed):
+        rng, at, out = random.Random(seed), seed % len(words), []
+        for _ in range(200):
+            at = (at * 3 + rng.randrange(3)) % len(words)
+            out.append(words[at])
+        return out
+    shuffled = [random.Random(i).sample(text(i), 200) for i in range(300, 310)]
+    docs = spark.createDataFrame([row(i, " ".join(t), "ru") for i, t in enumerate([text(i) for i in range(300)] + shuffled)], SCHEMA)
+    judged = perplexity.judge_by_perplexity(docs, spark.range(250).withColumnRenamed("id", "doc_id")).collect()
+    assert {r["doc"]["doc_id"] for r in judged if not r.kept} == set(range(300, 310))
