@@ -205,8 +205,9 @@ def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float
     """The columns of ``docs`` as struct ``doc`` with ``perplexity``, ``excess`` and ``kept``.
 
     ``trusted_ids`` has the doc_id of trusted documents. ``excess`` is how far the log
-    perplexity lies from the median of trusted text in the same language, times the root of the
-    text's length, since short texts vary more. A document is kept while its excess is within
+    perplexity lies from the median of trusted text in the same language, over the spread
+    expected at the text's length: documents differ in topic and style at any length, and
+    short ones also vary by chance. A document is kept while its excess is within
     ``margin`` times the upper and lower ``quantile`` of trusted text in its language, and
     no more than ``MOST_REPEATED`` of its words are repetitions. Languages that
     are null or have fewer than ``least_documents`` trusted documents take the limits of all.
@@ -224,15 +225,24 @@ def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float
     scored = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "lang", F.length("text").alias("length"),
                          F.xxhash64("text").alias("hash")).join(found, "hash", "left")
 
-    excess = (F.log("perplexity") - F.col("median")) * F.sqrt("length")
+    distance = F.log("perplexity") - F.col("median")
+    excess = distance / F.sqrt(F.col("spread")[0] + F.col("spread")[1] / F.greatest("length", F.lit(1)))
     sample = stage_table(scored.join(trusted, is_trusted, "left_semi").where("perplexity IS NOT NULL")
                          .select("lang", "length", "perplexity"), "trusted-perplexities")
     medians = _per_language(sample, F.percentile_approx(F.log("perplexity"), F.lit(0.5)).alias("median"), least_documents)
+    sample = _with_language(sample, medians)
+    # The squared distance times the length is a line over the length: it rises by what documents
+    # differ and starts at what chance adds. Copies of trusted text lie below the median and are left out.
+    square = F.when(distance > 0, distance * distance * F.col("length"))
+    spreads = _per_language(sample, F.array(
+        F.greatest(F.regr_slope(square, F.col("length")), F.lit(0.0)),
+        F.greatest(F.regr_intercept(square, F.col("length")), F.lit(1.0))).alias("spread"), least_documents)
+    sample = _with_language(sample, spreads)
     limits = _per_language(
-        _with_language(sample, medians).withColumn("excess", excess),
+        sample.withColumn("excess", excess),
         F.percentile_approx("excess", F.array(F.lit(1 - quantile), F.lit(quantile))).alias("limits"), least_documents)
 
-    judged = _with_language(_with_language(scored, medians), limits).withColumn("excess", excess)
+    judged = _with_language(_with_language(_with_language(scored, medians), spreads), limits).withColumn("excess", excess)
     inside = F.col("excess").between(margin * F.col("limits")[0], margin * F.col("limits")[1])
     return judged.select("doc", "perplexity", "excess", (
         F.coalesce(F.col("length") > 0, F.lit(False)) & (F.coalesce("repeated", F.lit(0.0)) <= MOST_REPEATED) & F.coalesce(inside, F.lit(True))).alias("kept"))

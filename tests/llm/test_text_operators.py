@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statline.llm import divergence, mixing, packing, passages, perplexity, simhash, surrogates, templates, toxicity
-from tests.llm.rows import SCHEMA, odd_documents, prose, row
+from tests.llm.rows import SCHEMA, VOCABULARY, odd_documents, prose, row
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 WORDS = lambda text: [w for w in SPACE.split(text or "") if w]
@@ -278,3 +278,15 @@ def test_perplexity_sees_the_order_of_words_in_any_script(spark):
     docs = spark.createDataFrame([row(i, " ".join(t), "ru") for i, t in enumerate([text(i) for i in range(300)] + shuffled)], SCHEMA)
     judged = perplexity.judge_by_perplexity(docs, spark.range(250).withColumnRenamed("id", "doc_id")).collect()
     assert {r["doc"]["doc_id"] for r in judged if not r.kept} == set(range(300, 310))
+
+
+def test_long_clean_documents_of_any_style_stay(spark):
+    # Each made-up document prefers rare or frequent words to its own degree.
+    def text(seed, words):
+        rng = random.Random(seed)
+        weights = [1 / (1 + i) ** (0.6 + 0.8 * (seed % 11) / 10) for i in range(len(VOCABULARY))]
+        return " ".join(rng.choices(VOCABULARY, weights, k=words))
+    docs = [row(i, text(i, 30 + i % 7 * 60)) for i in range(300)] + [row(300 + i, text(i, 40_000)) for i in range(11)]
+    judged = perplexity.judge_by_perplexity(
+        spark.createDataFrame(docs, SCHEMA), spark.range(300).withColumnRenamed("id", "doc_id")).collect()
+    assert all(r.kept for r in judged if r["doc"]["doc_id"] >= 300)
