@@ -3,7 +3,9 @@
 Lines are parsed like log messages by a tree of fixed depth: the number of
 words, then the leading words, lead to a leaf. Words with digits are variable
 from the start. Within a leaf, a word that few documents hold at its position is
-a variable field; the rest is the line's template. Templates found in many
+a variable field; the rest is the line's template. In a large corpus the values of a
+field are frequent too, so words much rarer than most of their line are also tried as
+fields; that counts if the other words mostly occur together. Templates found in many
 documents are boilerplate: their lines go, except the very first one, so that no
 text is lost from the corpus as a whole.
 
@@ -20,6 +22,12 @@ from statline.llm.words import SPACES
 from statline.session import stage_table
 
 FIELD = "<*>"
+#: A word is tried as a field if it is rarer than this share of what most words of its line have.
+RARER = 0.5
+#: The words of such a template must occur together in this share of the documents of its rarest one,
+TOGETHER = 0.2
+#: and besides the leading words there must be so many.
+LEAST_OTHERS = 3
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
@@ -68,17 +76,29 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, leading
         _lines(docs).drop("id").join(broadcast_if_small(stage_table(mixed, "mixed-leaves")), ["doc", "at"])
         .select("leaf", F.col("hash").alias("line"), "docs", "first", F.posexplode(F.split(_masked(F.col("line")), " ")).alias("place", "word"))
         .withColumn("word", F.xxhash64("word")), "leaf-words")
-    fixed = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("d")).where(F.col("d") >= min_documents).drop("d")
-    templates = (
-        words.join(fixed.withColumn("fixed", F.lit(1)), ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "line").agg(
-            F.first("docs").alias("docs"), F.first("first").alias("first"), F.avg(F.coalesce("fixed", F.lit(0))).alias("share"),
-            F.xxhash64(F.sort_array(F.collect_list(F.when(F.col("fixed") == 1, F.struct("place", "word"))))).alias("template"))
-        .where(F.col("share") >= min_fixed))
-    templates = stage_table(templates, "templates")
-    common = templates.groupBy("leaf", "template").agg(F.sum("docs").alias("d"), F.min("first").alias("first")) \
-        .where(F.col("d") >= min_documents).drop("d")
-    varied = templates.drop("first").join(common, ["leaf", "template"]).select("leaf", "line", "first")
+    fixed = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("d")).where(F.col("d") >= min_documents)
+    found = words.join(fixed, ["leaf", "place", "word"], "left").groupBy("leaf", "line").agg(
+        F.first("docs").alias("docs"), F.first("first").alias("first"), F.count("*").alias("n"),
+        F.sort_array(F.collect_list(F.when(F.col("d").isNotNull(), F.struct("place", "word", "d")))).alias("fixed"))
+    most = F.ceil(min_fixed * F.col("n")).cast("int")
+    found = found.where(F.size("fixed") >= most) \
+        .withColumn("usual", F.get(F.sort_array(F.transform("fixed", lambda w: w["d"]), asc=False), most - 1)) \
+        .withColumn("frequent", F.filter("fixed", lambda w: w["d"] >= RARER * F.col("usual")))
+    template = lambda c: F.xxhash64(F.transform(c, lambda w: F.struct(w["place"], w["word"])))
+    rarest = F.array_min(F.transform("frequent", lambda w: w["d"]))
+    same = F.size("fixed") == F.size("frequent")
+    strict = F.struct(template("fixed").alias("template"), F.lit(True).alias("strict"), F.when(same, rarest).alias("rarest"))
+    loose = F.struct(template("frequent").alias("template"), F.lit(False).alias("strict"), rarest.alias("rarest"))
+    both = F.when(same | (F.size("frequent") < leading + LEAST_OTHERS), F.array(strict)).otherwise(F.array(strict, loose))
+    templates = stage_table(found.select("leaf", "line", "docs", "first", F.inline(both)), "templates")
+    common = templates.groupBy("leaf", "template").agg(
+        F.sum("docs").alias("d"), F.min("first").alias("first_of_all"), F.max("rarest").alias("r"),
+        F.sum(F.when(F.col("strict"), F.col("docs"))).alias("strict_d"), F.min(F.when(F.col("strict"), F.col("first"))).alias("first_strict")) \
+        .withColumn("all", (F.col("d") >= min_documents) & F.coalesce(F.col("d") >= TOGETHER * F.col("r"), F.lit(False))) \
+        .where(F.col("all") | (F.col("strict_d") >= min_documents)) \
+        .select("leaf", "template", "all", F.when(F.col("all"), F.col("first_of_all")).otherwise(F.col("first_strict")).alias("first"))
+    varied = templates.drop("first").join(common, ["leaf", "template"]).where("strict OR all") \
+        .groupBy("leaf", "line").agg(F.min("first").alias("first"))
     return lines, alone.union(varied)
 
 

@@ -208,6 +208,15 @@ def test_recurring_templates_go_except_the_first(spark, odd):
     assert all("\n" not in found[i] and found[i] for i in range(10, 20))
 
 
+@pytest.mark.parametrize("names", [12, 200])
+def test_templates_go_however_frequent_their_values_are(spark, names):
+    # Made-up names: of 12 by 11, each is in many documents and each pair in few.
+    line = lambda i: f"Thanks to our reader First{chr(97 + i % names % 26)}{chr(97 + i % names // 26)} Last{chr(97 + i // 3 % 11)} for sending in this story"
+    docs = spark.createDataFrame([row(i, f"{prose(i, 12)}\n{line(i)}") for i in range(200)], SCHEMA)
+    found = [r["doc"]["text"] for r in templates.drop_recurring_lines(docs).collect()]
+    assert sum("Thanks" in t for t in found) == 1
+
+
 def test_surrogates_are_distinct_consistent_and_alike():
     # Invented data.
     emails = [f"{w}.{i}@mail{i % 3}.example.com" for i, w in enumerate(prose(1, 200).replace(".", "").split())]
