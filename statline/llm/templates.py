@@ -7,7 +7,8 @@ a variable field; the rest is the line's template. In a large corpus the values
 field are frequent too, so words much rarer than most of their line are also tried as
 fields; that counts if the other words mostly occur together. Templates found in many
 documents are boilerplate: their lines go, except the very first one, so that no
-text is lost from the corpus as a whole.
+text is lost from the corpus as a whole. Long lines go from the second document on if
+they are equal word for word.
 
 Everything here is a DataFrame expression. Lines travel as hashes; only lines
 that share a leaf with different lines travel as words.
@@ -28,6 +29,9 @@ RARER = 0.5
 TOGETHER = 0.2
 #: and besides the leading words there must be so many.
 LEAST_OTHERS = 3
+#: A line this long is boilerplate from the second document on; characters count where it has no blanks.
+LONG_WORDS = 20
+LONG_CHARS = 40
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
@@ -43,11 +47,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _leaves(lines: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """Lines by the hash of their leaf in the tree and of their words."""
+    """Lines by the hash of their leaf in the tree and of their words; ``exact`` is a hash of long lines as they are."""
     n = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
     words = F.split("masked", " ", leading + 1)
-    return lines.select("doc", "id", "at", _masked(F.col("line")).alias("masked")).withColumn("n", n).where(F.col("n") >= min_words) \
-        .select("doc", "id", "at", F.xxhash64("n", F.slice(words, 1, leading)).alias("leaf"), F.xxhash64("masked").alias("line"))
+    long = (F.col("n") >= LONG_WORDS) | ((F.col("n") == 1) & (F.length("masked") >= LONG_CHARS))
+    return lines.select("doc", "id", "at", "line", _masked(F.col("line")).alias("masked")).withColumn("n", n) \
+        .where((F.col("n") >= min_words) | F.rlike("masked", F.lit(r"\p{L}"))) \
+        .select("doc", "id", "at", F.when(long, F.xxhash64(F.btrim("line", F.lit(SPACES)))).alias("exact"), F.xxhash64("n", F.slice(words, 1, leading)).alias("leaf"), F.xxhash64("masked").alias("line"))
 
 
 def _row_key() -> Column:
@@ -60,7 +66,7 @@ def _earliest() -> Column:
 
 
 def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, leading: int, min_fixed: float) -> tuple[DataFrame, DataFrame]:
-    """All lines (doc, id, at, leaf, line), and those of recurring templates with their ``first`` place."""
+    """All lines (doc, id, at, exact, leaf, line), and those of recurring templates with their ``first`` place."""
     lines = stage_table(_leaves(_lines(docs), leading, min_words), "lines")
     distinct = stage_table(
         lines.groupBy("leaf", "line", "doc").agg(_earliest().alias("first"))
@@ -107,16 +113,21 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int
     """The documents without lines whose template at least ``min_documents`` of them hold.
 
     Returns the columns of ``docs`` (``n_chars`` follows the text) as struct ``doc``, with
-    ``n_lines`` and ``n_dropped``. Every document stays, possibly with an empty text. Lines
-    of fewer than ``min_words`` words say too little and stay. The first line of each
+    ``n_lines`` and ``n_dropped``. Every document stays, possibly with an empty text. Long lines
+    go if two documents hold them word for word. Lines of fewer than ``min_words`` words
+    count only if they hold a letter. The first line of each
     template, by doc_id (null last) and position, stays too. Null texts stay null. Rows
     repeated in full are one document and treated alike; an empty table gives an empty result.
     """
     lines, recurring = recurring_lines(docs, min_documents, min_words, leading, min_fixed)
     recurring = stage_table(recurring, "recurring-lines")
+    long = lines.where("exact IS NOT NULL")
+    repeated = long.groupBy("exact").agg(_earliest().alias("first"), F.min("doc").alias("least"), F.max("doc").alias("most")) \
+        .where("least <> most").select("exact", "first")
+    later = ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("at") == F.col("first.at")))
     dropped = (
-        lines.join(recurring, ["leaf", "line"])
-        .where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("at") == F.col("first.at"))))
+        lines.join(recurring, ["leaf", "line"]).where(later).select("doc", "at")
+        .union(long.join(repeated, "exact").where(later).select("doc", "at"))
         .groupBy("doc").agg(F.collect_set("at").alias("dropped")))
     dropped = stage_table(dropped, "dropped-lines").withColumnRenamed("doc", "key")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), _row_key().alias("key")).join(dropped, "key", "left")

@@ -217,6 +217,14 @@ def test_templates_go_however_frequent_their_values_are(spark, names):
     assert sum("Thanks" in t for t in found) == 1
 
 
+def test_long_lines_go_from_the_second_document_and_short_ones_later(spark):
+    long, menu, chinese = prose(99, 60), "Home", "版权所有未经许可不得转载"
+    text = lambda i: "\n".join([prose(i, 12), *[long] * (i < 2), *[menu, chinese] * (i < 8), *["Rare"] * (i < 3)])
+    docs = spark.createDataFrame([row(i, text(i)) for i in range(12)], SCHEMA)
+    found = "\n".join(r["doc"]["text"] for r in templates.drop_recurring_lines(docs).collect()).split("\n")
+    assert [found.count(x) for x in (long, menu, chinese, "Rare")] == [1, 1, 1, 3]
+
+
 def test_surrogates_are_distinct_consistent_and_alike():
     # Invented data.
     emails = [f"{w}.{i}@mail{i % 3}.example.com" for i, w in enumerate(prose(1, 200).replace(".", "").split())]
