@@ -241,6 +241,30 @@ def test_surrogates_are_distinct_consistent_and_alike():
     assert surrogates._checks_out(card) and card != "4111 1111 1111 1111"
 
 
+@pytest.mark.parametrize("text, private", [
+    # Invented people and numbers.
+    ("Mrs. Anna Maria Schmidt came. Later Schmidt left.", ["Anna", "Maria", "Schmidt"]),
+    ("Herr Dr. Müller und Frau Prof. von der Leuwen", ["Müller", "Leuwen"]),
+    ("We met Peter Kolmar; Kolmar waved.", ["Peter", "Kolmar"]),
+    ("Mr 王伟 and Dr. محمد and Ms דנה", ["王伟", "محمد", "דנה"]),
+    ("Call (030) 1234567 or 5551234567.", ["1234567"])])
+def test_no_part_of_personal_data_stays(text, private):
+    changed, kinds = surrogates.replace_entities(text, b"k")
+    assert kinds and not any(p in changed for p in private)
+    assert all(title in changed for title in ("Dr.", "Prof.", "Herr", "Frau") if title in text)
+
+
+def test_short_names_never_stay():
+    names = [a + b for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    changed = [surrogates.surrogate("name", n, b"k") for n in names]
+    assert sorted(changed) == sorted(names) and all(a != b for a, b in zip(names, changed))
+
+
+def test_later_mentions_keep_their_surrogate():
+    changed, _ = surrogates.replace_entities("Mrs. Anna Maria Schmidt came. Later Schmidt left.", b"k")  # Invented.
+    assert re.fullmatch(r"Mrs\. \w+ \w+ (\w+) came\. Later \1 left\.", changed)
+
+
 def test_permutation_is_one_to_one():
     cells = {tuple(surrogates.permute([a, b, c], [3, 5, 7], b"k")) for a in range(3) for b in range(5) for c in range(7)}
     assert len(cells) == 105
