@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Folder of each staged table that is still in use.
+_staged: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def build_session(app_name: str = "statline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -57,11 +61,25 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint but computes the plan only once
     (a checkpoint of an uncached plan computes it twice), and the written
     table survives the loss of any executor. Its known size lets the planner
-    decide on a broadcast. The folder is removed when the session ends.
+    decide on a broadcast. The folder is removed by ``free_table`` or when the
+    session ends.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _staged[table] = path
+    return table
+
+
+def free_table(staged: DataFrame) -> None:
+    """Remove the files of a table from ``stage_table`` when nothing will read it again.
+
+    What was computed from it must have been written, too: a lost executor's
+    work is done anew from the last written tables.
+    """
+    spark = staged.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_staged.pop(staged))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
