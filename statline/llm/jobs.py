@@ -5,11 +5,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from statline.llm.codes import compress_vectors
+from statline.llm.collisions import link_near_vectors
 from statline.llm.divergence import judge_by_divergence
+from statline.llm.joins import broadcast_if_small
 from statline.llm.mixing import mix_sources
 from statline.llm.neighbours import nearest_neighbours
 from statline.llm.packing import pack
@@ -19,6 +23,7 @@ from statline.llm.simhash import near_duplicate_groups
 from statline.llm.surrogates import replace_personal_data
 from statline.llm.templates import drop_recurring_lines
 from statline.llm.toxicity import score_toxicity
+from statline.session import stage_table
 from statline.sources.tables import table_path
 
 
@@ -80,3 +85,19 @@ def template_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture of one and a half times the corpus takes."""
     return mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in four bytes, how far off these are, in total per label too, and a checksum of the codebooks."""
+    codes, books = compress_vectors(_table(spark, data_dir, "embeddings"), parts=4, entries=256, rounds=4, scale=1024)
+    per_label = stage_table(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    checksum = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return codes.join(broadcast_if_small(per_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"), F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each vector has among those of its label, and whether it is the one to keep."""
+    linked = link_near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+    return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
