@@ -15,7 +15,6 @@ from statline.functions.text import is_missing, strip_space
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 SPECIAL_PATTERN = r"^[+-]?(nan|inf|infinity)$"
-WAIT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
 
 def _shifted(text: Column) -> Column:

@@ -12,6 +12,8 @@ EMPTY_OBJECT_TEXT = "^" + _JSON_WS + "\\{" + _JSON_WS + "\\}" + _JSON_WS + "$"
 # Numbers are parsed as strings between two noncharacters, which no text holds. So they
 # keep their spelling (1.50, 1e3) and stay apart from real strings.
 _OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+#: Another one, to tell where a body ends.
+END_MARK = "\ufdd2"
 _NOT_NUMBERS = r'(?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
 

@@ -111,7 +111,7 @@ def check_suite(published: dict[str, DataFrame], source: dict[str, DataFrame]) -
     rel = rel.withColumn("seq", F.array_position(F.array(*[F.lit(n) for n in names]),
                                                  F.col("name")) + 12)
     suite = reduce(DataFrame.unionByName, parts + [rel])
-    return suite.select(F.col("seq").cast("int"), *CHECK_COLUMNS)
+    return suite.select(F.col("seq").cast("int"), *CHECK_COLUMNS).orderBy("seq")
 
 
 def checks_of_kind(published: dict[str, DataFrame], source: dict[str, DataFrame] | None,

@@ -110,7 +110,7 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, store: SnapshotStore
         status = "published"
         published = store.current_tables()
         loaded = _counts(published)
-        failed_checks = gate(check_suite(published, source).orderBy("seq"))
+        failed_checks = gate(check_suite(published, source))
     row = (status, source_counts["players"], source_counts["teams"],
            source_counts["career_totals_regular_season"], loaded["players"], loaded["teams"],
            loaded["career_totals_regular_season"], missing_career, failed_gates, failed_checks)

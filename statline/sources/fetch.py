@@ -18,9 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
-from statline.functions.numbers import WAIT_PATTERN
-from statline.functions.text import strip_space
-from statline.functions.variants import EMPTY_OBJECT_TEXT, OBJECT_TEXT, mark_numbers
+from statline.functions.numbers import read_double
+from statline.functions.variants import (EMPTY_OBJECT_TEXT, END_MARK, OBJECT_TEXT, mark_numbers,
+                                         string_value)
 from statline.session import stage_table
 from statline.spec import SourceSpec
 
@@ -38,12 +38,14 @@ def with_attempt_class(replies: DataFrame, keep_parsed: bool = False) -> DataFra
     value is kept as ``parsed`` for later steps.
     """
     status = F.col("http_status")
-    # The parser stops after the first value. As the first of exactly two list elements, a
-    # body has nothing behind it. A repeated member is valid JSON; its last value counts.
+    # The parser stops after the first value. As the first of two list elements, before a
+    # text that no body holds, a body has nothing behind it. A repeated member is valid
+    # JSON; its last value counts.
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), mark_numbers(F.col("body")), F.lit(",0]")))
+    listed = F.try_parse_json(F.concat(F.lit("["), mark_numbers(F.col("body")), F.lit(f',"{END_MARK}"]')))
     out = replies.withColumn("listed", F.try_variant_get(F.when(status == 200, listed), "$", "array<variant>")) \
-        .withColumn("parsed", F.when(F.size("listed") == 2, F.get("listed", F.lit(0)))).drop("listed")
+        .withColumn("parsed", F.when(string_value(F.get("listed", F.lit(1))) == END_MARK, F.get("listed", F.lit(0)))) \
+        .drop("listed")
     is_obj = F.col("parsed").isNotNull() & F.col("body").rlike(OBJECT_TEXT)
     cls = (F.when((status == 200) & is_obj, F.lit(OK))
            .when(status.isNull() | status.isin(*TRANSIENT_STATUSES) | (status == 200), F.lit(RETRY))
@@ -170,15 +172,16 @@ def retry_wait_schedule(replies: DataFrame, spec: SourceSpec) -> DataFrame:
                   for a in range(1, MAX_ATTEMPTS)]),
         lambda x: x["attempt"] < F.col("attempts_used"))
     waits = states.select("request_id", F.explode(rows).alias("x")).select(
-        "request_id", "x.attempt", strip_space(F.col("x.retry_after")).alias("header"))
-    from_header = F.coalesce(F.col("header").rlike(WAIT_PATTERN), F.lit(False))
+        "request_id", "x.attempt", read_double(F.col("x.retry_after")).alias("header"))
+    # NaN counts as larger than infinity.
+    from_header = F.coalesce((F.col("header") >= 0) & (F.col("header") < float("inf")), F.lit(False))
     # Deterministic jitter in [0, JITTER_SECONDS], so reruns give the same schedule.
     jitter = (F.pmod(F.xxhash64(F.lit(spec.name), "request_id", "attempt"), F.lit(1_000_001))
               / F.lit(1_000_000.0) * F.lit(JITTER_SECONDS))
     backoff = F.pow(F.lit(2.0), F.col("attempt") - 1)
     return waits.select(
         F.lit(spec.name).alias("source"), "request_id", F.col("attempt").cast("int"),
-        F.when(from_header, F.col("header").cast("double")).otherwise(backoff + jitter)
+        F.when(from_header, F.col("header")).otherwise(backoff + jitter)
         .alias("wait_seconds"),
         from_header.alias("from_header"))
 

@@ -1,5 +1,6 @@
 """Latest-row selection, team dimension and landing summaries against the model."""
 
+import re
 from collections import defaultdict
 
 import duckdb
@@ -138,8 +139,7 @@ def test_retry_wait_schedule(spark, case):
                 first.setdefault(row["attempt"], row)
             for a in range(1, r["outcome"]["attempts_used"]):
                 header = (first[a]["retry_after"] or "").strip()
-                ok = header.replace(".", "", 1).isdigit() and not header.startswith(".") \
-                    and not header.endswith(".") and header.isascii()
+                ok = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", header) and 0 <= float(header) < float("inf")
                 expected[(src, rid, a)] = float(header) if ok else None
     got = jobs.retry_wait_schedule(spark, data_dir).collect()
     assert {(g["source"], g["request_id"], g["attempt"]) for g in got} == set(expected)
