@@ -83,9 +83,11 @@ def _typed_columns(spec: SourceSpec) -> list[Column]:
             clean_text(raw["TEAM_NAME"]).alias("team_name"),
         ]
     out = []
-    for h in CAREER_HEADERS:
-        if h == "LEAGUE_ID":
+    for h in spec.required:
+        if h == spec.code_field:
             value = normalize_code(clean_text(raw[h]))
+        elif h in spec.text_fields:
+            value = clean_text(raw[h])
         elif h in spec.float_fields:
             value = read_double(raw[h])
         elif h in WIDE_FIELDS:
@@ -115,14 +117,15 @@ def _checked_fields(spec: SourceSpec) -> list[tuple[str, str, bool]]:
     fields += [(h, "float", False) for h in spec.float_fields]
     if spec.code_field:
         fields.append((spec.code_field, "code", True))
+    fields += [(h, "text", True) for h in spec.text_fields]
     return fields
 
 
 def _reject_reason(kind: Column, required: Column, value: Column) -> Column:
     """Why a raw value is rejected, or NULL; one expression for every field."""
     missing = is_missing(value)
-    return (F.when((kind == "code") & clean_text(value).isNull(), F.lit("required_missing"))
-            .when(kind == "code", F.lit(None).cast("string"))
+    return (F.when(kind.isin("code", "text") & clean_text(value).isNull(), F.lit("required_missing"))
+            .when(kind.isin("code", "text"), F.lit(None).cast("string"))
             .when(missing & required, F.lit("required_missing"))
             .when(missing, F.lit(None).cast("string"))
             .when((kind == "int") & read_integer(value).isNull(), F.lit("not_integer"))
@@ -210,7 +213,7 @@ def _ingest_columns(spark: SparkSession, spec: SourceSpec, row_limit: int | None
         .when(F.col("any_problem"), F.lit("bad_row"))
         .when(F.col("any_reject"), F.lit("bad_value"))
         .when((F.col("n_elements") == 0) & ~empty_ok, F.lit("empty_rowset"))
-        .when(F.col("repeated_key"), F.lit("repeated_key")))
+        .when(F.col("repeated_key") & ~F.lit(spec.keys_may_repeat), F.lit("repeated_key")))
     _COLUMN_CACHE[key] = {
         "staged": [n.alias("n_headers"), *[c.cast("int").alias(k) for k, c in positions.items()],
                    F.when(is_explodable(), rows).alias("_rows")],
@@ -232,8 +235,13 @@ def ingest_frame(replies: DataFrame, spec: SourceSpec, row_limit: int | None = N
     """One row per raw row of each request (one placeholder row for a request
     without rows), with typed values, rejects and the request's verdict:
     ``reason`` (first failing check) and ``clean``."""
-    cols = _ingest_columns(replies.sparkSession, spec, row_limit)
-    checked = check_headers(select_sets(final_replies(replies), spec), spec)
+    return ingest_final(final_replies(replies), spec, row_limit)
+
+
+def ingest_final(final: DataFrame, spec: SourceSpec, row_limit: int | None = None) -> DataFrame:
+    """``ingest_frame`` on parsed final replies, of which several sets can be read."""
+    cols = _ingest_columns(final.sparkSession, spec, row_limit)
+    checked = check_headers(select_sets(final, spec), spec)
     request_cols = ["request_id", *_request_columns(spec), "final_reply_id", "received_at",
                     "outcome", "status", "findings", "drift_error"]
     staged = checked.select(*request_cols, *cols["staged"])
@@ -289,7 +297,7 @@ def compact(frame: DataFrame, spec: SourceSpec) -> DataFrame:
     typed_names = [c for c in frame.columns if c in set(
         ROSTER_ROW_COLUMNS + CAREER_ROW_COLUMNS + ["cleaned_display_first_last",
                                                    "team_abbreviation", "team_city",
-                                                   "team_name", "key_text"])]
+                                                   "team_name", "key_text", "season_id"])]
     keep = ["request_id", *_request_columns(spec), "final_reply_id", "received_at", "outcome",
             "status", "reason", "clean", "n_elements", "row_position"]
     return frame.select(*dict.fromkeys(keep + typed_names))

@@ -15,11 +15,13 @@ from statline.operators.dimensions import build_team_dimension, team_attribute_c
 from statline.operators.history import player_versions, unanswered
 from statline.operators.latest import (latest_career_rows, latest_player_rows, star_career,
                                        star_players)
+from statline.operators.seasons import (counting_requests, disagreements, season_history,
+                                        season_rows, seasons_without_figures)
 from statline.sources import fetch
 from statline.sources.resultsets import check_headers, select_sets
 from statline.session import stage_table
 from statline.sources.tables import read_replies
-from statline.spec import CAREER, ROSTER, SourceSpec
+from statline.spec import CAREER, ROSTER, SEASONS, SourceSpec
 
 LISTED_ROW_LIMIT = 100
 
@@ -373,3 +375,26 @@ def star_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"players": star_players(latest_p),
             "teams": build_team_dimension(latest_p, latest_c),
             "career_totals_regular_season": star_career(latest_c)}
+
+
+def player_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games and points of every player, league and season, with change and running total."""
+    frame = ingest_table(spark, data_dir, SEASONS)
+    return season_history(season_rows(frame, counting_requests(frame)))
+
+
+def season_detail_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players listed for a season of which their career reply holds no figures."""
+    frame = ingest_table(spark, data_dir, SEASONS)
+    requests = stage_table(counting_requests(frame), "counting-requests")
+    return seasons_without_figures(roster_ingest_rows(spark, data_dir), requests, season_history(season_rows(frame, requests)))
+
+
+def season_career_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest career replies whose seasons don't add up to their totals; each reply is parsed once."""
+    final = stage_table(fetch.final_replies(read_replies(spark, data_dir, CAREER)), "final-replies")
+    seasons, careers = (stage_table(ing.compact(ing.ingest_final(final, s), s), f"ingest-{s.name}") for s in (SEASONS, CAREER))
+    clean = ing.clean_requests(careers, CAREER).select("request_id")
+    requests = stage_table(counting_requests(seasons).join(clean, "request_id", "left_semi"), "counting-requests")
+    return disagreements(season_rows(seasons, requests),
+                         ing.career_rows(careers, CAREER).join(requests, "request_id", "left_semi"))

@@ -34,7 +34,9 @@ class SourceSpec:
     int_fields: tuple               # (header, required) read as integers
     float_fields: tuple = ()        # headers read as doubles
     code_field: str | None = None   # header normalized as a league code
+    text_fields: tuple = ()         # headers read as text that must not be blank
     key_fields: tuple = ()          # headers forming the row key
+    keys_may_repeat: bool = False   # rows of one reply may share a key
     empty_payload_ok: bool = False  # an empty object body means "no rows"
     failure_key: str = "request_id"  # key named in failure samples
 
@@ -93,6 +95,23 @@ CAREER = SourceSpec(
 
 SOURCES = {"roster": ROSTER, "career": CAREER}
 
+# The same replies also list figures per season, one row per team.
+SEASONS = SourceSpec(
+    name="seasons",
+    table=CAREER.table,
+    request_columns=CAREER.request_columns,
+    set_name="SeasonTotalsRegularSeason",
+    required=("PLAYER_ID", "SEASON_ID", "LEAGUE_ID", "TEAM_ID", "GP", "PTS"),
+    known=("PLAYER_ID", "SEASON_ID", "LEAGUE_ID", "TEAM_ID", "GP", "PTS"),
+    int_fields=(("PLAYER_ID", True), ("TEAM_ID", True), ("GP", False), ("PTS", False)),
+    code_field="LEAGUE_ID",
+    text_fields=("SEASON_ID",),
+    key_fields=("PLAYER_ID", "LEAGUE_ID", "TEAM_ID"),
+    keys_may_repeat=True,
+    empty_payload_ok=True,
+    failure_key="requested_player_id",
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
