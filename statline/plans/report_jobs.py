@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statline.operators import quality, reports
 from statline.operators.diff import player_key_diff
+from statline.operators.similar import career_profiles, similar_profiles
 from statline.plans.ingest_jobs import star_sources
+from statline.session import stage_table
 from statline.sources.tables import read_star
 
 
@@ -57,6 +59,12 @@ def career_totals_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.career_totals_by_league(c)
 
 
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five players with the most similar career profile per minute, for each player."""
+    _, _, c = _star(spark, data_dir)
+    return similar_profiles(stage_table(career_profiles(c), "career-profiles"), count=5)
+
+
 def stat_formula_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career rows whose rebounds or percentages contradict their formulas."""
     _, _, c = _star(spark, data_dir)
