@@ -2,9 +2,12 @@
 
 Every run of ``window`` words is compared with all others. Consecutive windows
 that share a minimiser (the smallest hash of any three words in them) travel
-together as one packed string to the minimiser's bucket. Equal windows have
-equal minimisers, so they meet there, and sorting finds the earliest document of
-each exactly.
+together as one packed string to the minimiser's bucket. Word triples that a sample
+shows to be common are minimisers only of windows without any other, or a line with
+one varying word, found in very many documents, would fill a single bucket. Equal windows
+have equal minimisers, so they meet there, and sorting finds the earliest document of
+each exactly. A bucket is compared in rounds, by hash, so that a large one needs little more
+memory than its packed words.
 
 Each task first compares the windows of its own texts. A window that it has seen
 in an earlier document is settled at once and doesn't travel, so a passage shared
@@ -23,10 +26,17 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from statline.llm.batches import parts
+from statline.session import stage_table
 
 BYTES_AT_ONCE = 8_000_000
 BUCKET_CHARS = 32_000_000
+#: Windows that a bucket compares at once.
+WINDOWS_AT_ONCE = 500_000
 ANCHOR = 3
+#: Documents from which common triples are taken, and the share of them that makes a triple common.
+SAMPLE_DOCUMENTS = 5000
+COMMON = 0.002
+MOST_COMMON = 200_000
 NO_ID = (1 << 63) - 1
 PRIME = 0x9E3779B97F4A7C15
 
@@ -78,9 +88,9 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:])
 
 
-def _seen_earlier(words: np.ndarray, at: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+def _seen_earlier(words: np.ndarray, at: np.ndarray, ids: np.ndarray, width: int, hashes: np.ndarray | None = None) -> np.ndarray:
     """Which windows (starting at ``at``) occur among these under a smaller id too."""
-    hashes = window_hashes(words, width)[at]
+    hashes = window_hashes(words, width)[at] if hashes is None else hashes
     order = np.lexsort((ids, hashes))
     sorted_hashes = hashes[order]
     new = np.concatenate([[True], sorted_hashes[1:] != sorted_hashes[:-1]]) if len(at) else np.zeros(0, bool)
@@ -158,7 +168,29 @@ def _unpack(packed: bytes):
     return ids, tags, doc.astype(np.int64), place.astype(np.int64), size.astype(np.int64), hashes[codes]
 
 
-def _split_texts(width: int, buckets: int):
+def _anchors(words: np.ndarray) -> np.ndarray:
+    """A hash of 63 bits for every run of ``ANCHOR`` words."""
+    anchors = window_hashes(words, ANCHOR) * np.uint64(PRIME)
+    return (anchors ^ anchors >> np.uint64(32)) >> np.uint64(1)
+
+
+def common_anchors(texts: DataFrame, documents: int) -> np.ndarray:
+    """Anchors, in order, that many of a bounded sample of texts hold. They balance buckets and don't change results."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, "text", BYTES_AT_ONCE):
+            words = Words(batch["text"])
+            anchors = _anchors(words.hashes)
+            found = [np.unique(anchors[a:max(a, b - ANCHOR + 1)]) for a, b in zip(words.starts.tolist(), words.ends.tolist())]
+            anchor, n = np.unique(np.concatenate(found), return_counts=True) if found else (anchors, anchors)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.astype(np.int64)), pa.array(n.astype(np.int64))], names=["anchor", "n"])
+    one_in = 1 + documents // SAMPLE_DOCUMENTS
+    least = max(10, int(COMMON * documents / one_in))
+    counted = texts.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("text").mapInArrow(run, "anchor long, n long") \
+        .groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.sort(counted.orderBy(F.desc("n"), "anchor").limit(MOST_COMMON).toArrow()["anchor"].to_numpy().astype(np.uint64))
+
+
+def _split_texts(width: int, buckets: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text", BYTES_AT_ONCE):
             yield from send(batch)
@@ -178,8 +210,10 @@ def _split_texts(width: int, buckets: int):
         if spans:
             settled = list(spans)
             yield _sent(bucket=ids[settled] % buckets, id=ids[settled], tag=tags[settled], spans=list(spans.values()))
-        anchors = window_hashes(words.hashes, ANCHOR) * np.uint64(PRIME)
-        anchors ^= anchors >> np.uint64(32)
+        anchors = _anchors(words.hashes)
+        if len(common):
+            known = common[np.minimum(np.searchsorted(common, anchors), len(common) - 1)] == anchors
+            anchors[known] += np.uint64(1 << 63)
         least = _smallest(anchors, width - ANCHOR + 1)[at[~earlier]]
         doc, place, at = doc[~earlier], place[~earlier], at[~earlier]
         if not len(at):
@@ -205,12 +239,22 @@ def _compare(width: int):
         ids, tags, doc, place, size, words = (np.concatenate(x) for x in zip(*packed))
         doc += np.repeat(before[:-1], [len(x[2]) for x in packed])
         del packed
-        count = size - width + 1
-        run_of = np.repeat(np.arange(len(size)), count)
-        inside = np.arange(len(run_of)) - np.repeat(np.cumsum(count) - count, count)
-        earlier = _seen_earlier(words, (np.cumsum(size) - size)[run_of] + inside, ids[doc[run_of]], width)
-        run_of, inside = run_of[earlier], inside[earlier]
-        spans = _spans(doc[run_of], place[run_of] + inside, width)
+        begin = np.cumsum(size) - size
+        starts = np.ones(len(words), bool)  # windows that lie within one run
+        for k in range(1, width):
+            starts[begin + size - k] = False
+        hashes = window_hashes(words, width)
+        starts = starts[:len(hashes)]
+        rounds = np.uint64(1 + len(hashes) // WINDOWS_AT_ONCE)
+        found = []
+        for k in range(int(rounds)):
+            at = np.flatnonzero(starts & (hashes % rounds == k))
+            run_of = np.searchsorted(begin, at, side="right") - 1
+            earlier = _seen_earlier(words, at, ids[doc[run_of]], width, hashes[at])
+            at, run_of = at[earlier], run_of[earlier]
+            found.append(np.stack([doc[run_of], place[run_of] + at - begin[run_of]]))
+        del words, hashes, starts
+        spans = _spans(*np.concatenate(found, axis=1), width)
         found = np.array(list(spans), np.int64)
         return pa.concat_tables([settled, pa.table({
             "id": pa.array(ids[found]), "tag": pa.array(tags[found]), "spans": pa.array(list(spans.values()), pa.binary())})])
@@ -244,13 +288,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     each other, so a row repeated in full stays. Null texts have no words; texts shorter
     than a window are kept. An empty table gives an empty result.
     """
-    chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    chars, documents = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
     buckets = 1 + chars // BUCKET_CHARS
     keyed = docs.select("doc_id", "text", F.hash("text").alias("tag"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"))
+    split = _split_texts(window, buckets, common_anchors(keyed, documents))
     spans = (
-        keyed.select("id", "tag", "text").mapInArrow(_split_texts(window, buckets), SENT)
+        keyed.select("id", "tag", "text").mapInArrow(split, SENT)
         .groupBy("bucket").applyInArrow(_compare(window), "id long, tag int, spans binary")
         .groupBy("id", "tag").agg(F.collect_list("spans").alias("spans")))
+    # Written, so that few spans go to the texts instead of all texts to them.
+    spans = stage_table(spans, "repeated-spans")
     return keyed.join(spans, ["id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(
         _keep_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -331,3 +332,23 @@ def test_long_clean_documents_of_any_style_stay(spark):
     judged = perplexity.judge_by_perplexity(
         spark.createDataFrame(docs, SCHEMA), spark.range(300).withColumnRenamed("id", "doc_id")).collect()
     assert all(r.kept for r in judged if r["doc"]["doc_id"] >= 300)
+
+
+def test_a_common_line_with_one_varying_word_is_spread_over_buckets(spark):
+    line = VOCABULARY[:14]
+    texts = [" ".join([prose(i, 30), *line[:7], f"value{i}", *line[7:], prose(-i, 30)]) for i in range(1, 900)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    common = passages.common_anchors(docs, len(texts))
+    assert 10 <= len(common) <= 200
+    batch = pa.record_batch({"id": pa.array(range(len(texts)), pa.int64()), "tag": pa.array([0] * len(texts), pa.int32()), "text": texts})
+
+    def largest(known):
+        """Windows of the fullest bucket, and of all."""
+        sizes = Counter()
+        for sent in passages._split_texts(13, 64, known)([batch]):
+            for bucket, packed in zip(sent["bucket"].to_pylist(), sent["packed"].to_pylist()):
+                if packed:
+                    sizes[bucket] += int((passages._unpack(packed)[4] - 12).sum())
+        return max(sizes.values()), sum(sizes.values())
+    before, after = largest(common[:0]), largest(common)
+    assert before[1] == after[1] and after[0] < 0.6 * before[0] and after[0] < 0.1 * after[1]
