@@ -29,7 +29,7 @@ from statline.llm.batches import parts
 from statline.session import stage_table
 
 BYTES_AT_ONCE = 8_000_000
-BUCKET_CHARS = 32_000_000
+BUCKET_CHARS = 12_000_000
 #: Windows that a bucket compares at once.
 WINDOWS_AT_ONCE = 500_000
 ANCHOR = 3
