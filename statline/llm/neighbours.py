@@ -2,14 +2,15 @@
 
 Vectors are projected to a few dimensions and put in order along a Hilbert
 curve; several random projections and shifts give several orderings. Each is cut
-into windows by a range partitioning. A query meets the vectors of its own and
-the neighbouring windows of every ordering, and the merged matches are ranked by
-their exact inner products.
+into windows by a range partitioning. A query goes to its own and both neighbouring
+windows of every ordering, and the merged matches are ranked by their exact inner
+products.
 
 The worst of them then bounds what else can matter. Windows of the first ordering
 are balls: one whose best possible inner product falls short of that bound is
 skipped, and all others are searched too, so the result is exact. Clustered
-vectors leave few such windows; vectors without structure leave most.
+vectors leave few such windows; vectors without structure leave most. Without this
+last step (``exact=False``), the work per query doesn't grow with the table.
 
 Copies of a vector are indexed once, with the few smallest ids that a result can need.
 """
@@ -28,6 +29,7 @@ CURVES = 3
 PLANE, BITS = 6, 10
 WINDOW_ROWS = 8192
 FOUND = "query long, score double, found long"
+LOWEST = -1.7e308
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -97,25 +99,6 @@ def _best(queries: np.ndarray, query_ids, vectors: np.ndarray, ids: np.ndarray,
     return pa.RecordBatch.from_arrays([join(rows, pa.int64()), join(scores, pa.float64()), join(found, pa.int64())], names=["query", "score", "found"])
 
 
-def _along_curve(count: int):
-    """Search the neighbouring windows of a sorted partition, one batch each."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near: list = []
-        def search(own):
-            ids, vectors = np.concatenate([b[0] for b in near]), np.concatenate([b[1] for b in near])
-            asks = own[2]
-            return _best(own[1][asks], own[0][asks], vectors, ids, count)
-        for batch in batches:
-            if batch.num_rows:
-                near.append((batch["id"].to_numpy(), _matrix(batch["vector"]), batch["asks"].to_numpy(zero_copy_only=False)))
-                if len(near) > 1:
-                    yield search(near[-2])
-                near = near[-2:]
-        if near:
-            yield search(near[-1])
-    return run
-
-
 def _within_bounds(count: int):
     """Search windows, each followed by its queries, in a partition sorted that way."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +145,15 @@ def _clean(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id: str = "vec_id",
-                       vector: str = "embedding", seed: int = 5) -> DataFrame:
+                       vector: str = "embedding", seed: int = 5, exact: bool = True, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """The ``count`` other vectors with the largest inner product, for each vector that ``asks``.
 
     ``asks`` is a condition on column ``id``. Returns query_id, rank (from 1), vec_id and
     score, nearest first and ties to the smaller id. Vectors that are null, zero, of unusual
     length, or hold nulls or non-finite numbers take no part, nor do rows without an id. An
     id that occurs several times counts once, with its smallest vector. Queries get fewer
-    rows if there are fewer candidates; an empty table gives an empty result.
+    rows if there are fewer candidates; an empty table gives an empty result. Without ``exact``,
+    only neighbouring windows of ``window_rows`` vectors are searched, and some neighbours may be missed.
     """
     rows = _clean(vectors, vec_id, vector)
     first = rows.first()
@@ -182,22 +166,30 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id
     curves = stage_table(
         distinct.join(asked.select("v").distinct(), F.col("vector") == F.col("v"), "left")
         .select("id", "ids", "vector", F.col("v").isNotNull().alias("asks"), _curve_keys("vector", len(first["vector"]), seed).alias("keys")), "curves")
-    windows = 1 + curves.count() // WINDOW_ROWS
+    windows = 1 + curves.count() // window_rows
+    none = F.lit(None).cast("double")
+
+    def search(placed: DataFrame, asking: DataFrame) -> DataFrame:
+        """Each window's vectors, followed by the queries sent there."""
+        return placed.select("window", "id", "vector", none.alias("least")).union(asking.select("window", "id", "vector", "least")) \
+            .repartition("window").sortWithinPartitions("window", F.col("least").isNotNull()).mapInArrow(_within_bounds(count + 1), FOUND)
 
-    found = None
+    found = first_curve = None
+    around = F.explode(F.sequence(F.col("window") - 1, F.col("window") + 1))
     for i in range(CURVES):
-        ordered = curves.select("id", "vector", "asks", F.get("keys", F.lit(i)).alias("key")) \
-            .repartitionByRange(windows, "key", "id").coalesce(windows).sortWithinPartitions("key", "id")
-        part = ordered.select("id", "vector", "asks").mapInArrow(_along_curve(count + 1), FOUND)
+        placed = stage_table(
+            curves.select("id", "vector", "asks", F.get("keys", F.lit(i)).alias("key"))
+            .repartitionByRange(windows, "key", "id").coalesce(windows).select("id", "vector", "asks", F.spark_partition_id().alias("window")), "windows")
+        first_curve = first_curve or placed
+        part = search(placed, placed.where("asks").select(around.alias("window"), "id", "vector", F.lit(LOWEST).alias("least")))
         found = part if found is None else found.union(part)
-    leading = _leading(found.groupBy("query", "found").agg(F.max("score").alias("score")), count + 1)
+    leading = stage_table(_leading(found.groupBy("query", "found").agg(F.max("score").alias("score")), count + 1), "found-along-curves")
+    if not exact:
+        return _answers(leading, curves, asked, count)
     bounds = leading.groupBy("query").agg(
         # The same product may differ in its last digits from one block to another.
         F.when(F.count("*") > count, F.min("score") - 1e-9 * F.max(F.abs("score"))).alias("worst"))
 
-    first_curve = stage_table(
-        curves.select("id", "vector", "asks", F.get("keys", F.lit(0)).alias("key"))
-        .repartitionByRange(windows, "key", "id").coalesce(windows).select("id", "vector", "asks", F.spark_partition_id().alias("window")), "windows")
     balls = first_curve.select("window", "vector").mapInArrow(_balls, "window int, centre array<double>, radius double").toArrow()
     if balls.num_rows:
         numbers, radii = balls["window"].to_numpy(), balls["radius"].to_numpy()
@@ -209,13 +201,14 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id
         best = m @ centres.T + np.linalg.norm(m, axis=1)[:, None] * radii * (1 + 1e-9)
         return pa.array([np.unique(numbers[b >= w]).tolist() for b, w in zip(best, worst.to_numpy(zero_copy_only=False))], pa.list_(pa.int32()))
 
-    lowest = F.coalesce("worst", F.lit(-1.7e308))
     searching = (first_curve.where("asks").join(bounds, F.col("id") == F.col("query"))
-                 .select("id", "vector", lowest.alias("least")).withColumn("window", F.explode(open_windows("vector", "least"))))
-    exact = (first_curve.select("window", "id", "vector", F.lit(None).cast("double").alias("least"))
-             .union(searching.select("window", "id", "vector", "least"))
-             .repartition("window").sortWithinPartitions("window", F.col("least").isNotNull()).mapInArrow(_within_bounds(count + 1), FOUND))
-    matches = _leading(exact, count + 1).join(curves.select(F.col("id").alias("i"), "ids"), F.col("found") == F.col("i"))
+                 .select("id", "vector", F.coalesce("worst", F.lit(LOWEST)).alias("least")).withColumn("window", F.explode(open_windows("vector", "least"))))
+    return _answers(_leading(search(first_curve, searching), count + 1), curves, asked, count)
+
+
+def _answers(found: DataFrame, curves: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    """Ranked ids of all queries, from the best distinct vectors of each distinct query."""
+    matches = found.join(curves.select(F.col("id").alias("i"), "ids"), F.col("found") == F.col("i"))
     ranked = (matches.select("query", "score", F.explode("ids").alias("vec_id"))
               .groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))).alias("all"))
               .select("query", F.slice("all", 1, count + 1).alias("all")))

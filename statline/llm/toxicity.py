@@ -124,6 +124,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_label:
     toxic = np.array([r["toxic"] for r in rows])
     if len(set(toxic.tolist())) == 2:
         model = fit([(np.frombuffer(r["slots"], "<i4"), np.frombuffer(r["shares"], "<f4").astype(float)) for r in rows], toxic)
+        # Texts for which both labels are equally likely get the threshold as their score.
+        model.offset += float(np.log(threshold / (1 - threshold)))
     else:
         model = ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)

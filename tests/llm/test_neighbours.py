@@ -31,5 +31,18 @@ def test_neighbours_are_exact_with_copies_and_odd_rows(spark):
         assert [(rank, i) for rank, i, _ in sorted(matches)] == [(k + 1, i) for k, (_, i) in enumerate(best)]
 
 
+def test_neighbours_are_found_across_the_edge_of_a_window(spark):
+    """Points along a line, in many small windows: the nearest of most lie in the next window, too."""
+    angle = np.linspace(0, 1.5, 400)
+    table = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angle)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.lit(True), count=6, exact=False, window_rows=4).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    nearest = [{i - 3, i - 2, i - 1, i + 1, i + 2, i + 3} for i in range(3, 397)]
+    whole = np.mean([found[i] == near for i, near in enumerate(nearest, 3)])
+    # Three windows of 4 without their neighbours would hold all six for about a quarter of the points.
+    assert whole > 0.7
+
+
 def test_no_vectors_no_neighbours(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
