@@ -179,7 +179,10 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20, vec_id
     for i in range(CURVES):
         placed = stage_table(
             curves.select("id", "vector", "asks", F.get("keys", F.lit(i)).alias("key"))
-            .repartitionByRange(windows, "key", "id").coalesce(windows).select("id", "vector", "asks", F.spark_partition_id().alias("window")), "windows")
+            .repartitionByRange(windows, "key", "id").select("id", "vector", "asks", F.spark_partition_id().alias("part")), "windows")
+        # Spark may have made more partitions than asked for; neighbouring ones then share a window.
+        made = placed.agg(F.max("part")).first()[0] + 1
+        placed = placed.withColumn("window", F.floor(F.col("part") * min(1.0, windows / made)).cast("int"))
         first_curve = first_curve or placed
         part = search(placed, placed.where("asks").select(around.alias("window"), "id", "vector", F.lit(LOWEST).alias("least")))
         found = part if found is None else found.union(part)

@@ -229,9 +229,41 @@ def _split_texts(width: int, buckets: int, common: np.ndarray):
     return run
 
 
-def _compare(width: int):
+FOUND = "shard long, ids binary, tags binary, sizes binary, spans binary"
+
+
+def _by_shard(ids: np.ndarray, tags: np.ndarray, spans: list[bytes], shards: int) -> pa.Table:
+    """Spans of many documents, in one row per shard of documents."""
+    shard = ids % shards
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1)).tolist()
+    rows = []
+    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        own = order[a:b]
+        texts = [spans[k] for k in own.tolist()]
+        rows.append((int(shard[own[0]]), ids[own].astype("<i8").tobytes(), tags[own].astype("<i4").tobytes(),
+                     np.array([len(t) for t in texts], "<i8").tobytes(), b"".join(texts)))
+    kinds = (pa.int64(), *[pa.binary()] * 4)
+    columns = zip(*rows) if rows else [()] * 5
+    return pa.table([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], names=["shard", "ids", "tags", "sizes", "spans"])
+
+
+def _per_document(table: pa.Table) -> pa.Table:
+    """All spans of each document of a shard."""
+    spans: dict[tuple[int, int], list[bytes]] = {}
+    for row in table.to_pylist():
+        at = 0
+        for id_, tag, size in zip(*(np.frombuffer(row[c], kind).tolist() for c, kind in (("ids", "<i8"), ("tags", "<i4"), ("sizes", "<i8")))):
+            spans.setdefault((id_, tag), []).append(row["spans"][at:at + size])
+            at += size
+    return pa.table({"id": pa.array([k[0] for k in spans], pa.int64()), "tag": pa.array([k[1] for k in spans], pa.int32()),
+                     "spans": pa.array([b"".join(s) for s in spans.values()], pa.binary())})
+
+
+def _compare(width: int, shards: int):
     def run(table: pa.Table) -> pa.Table:
-        settled = table.filter(pc.is_valid(table["spans"])).select(["id", "tag", "spans"])
+        given = table.filter(pc.is_valid(table["spans"]))
+        settled = _by_shard(given["id"].to_numpy(), given["tag"].to_numpy(), given["spans"].to_pylist(), shards)
         packed = [_unpack(x) for x in table["packed"].drop_null().to_pylist()]
         if not packed:
             return settled
@@ -256,8 +288,7 @@ def _compare(width: int):
         del words, hashes, starts
         spans = _spans(*np.concatenate(found, axis=1), width)
         found = np.array(list(spans), np.int64)
-        return pa.concat_tables([settled, pa.table({
-            "id": pa.array(ids[found]), "tag": pa.array(tags[found]), "spans": pa.array(list(spans.values()), pa.binary())})])
+        return pa.concat_tables([settled, _by_shard(ids[found], tags[found], list(spans.values()), shards)])
     return run
 
 
@@ -269,7 +300,7 @@ def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total.append(len(words))
             if spans:
                 keep = np.ones(len(words), bool)
-                for start, end in np.frombuffer(b"".join(spans), "<u4").reshape(-1, 2).tolist():
+                for start, end in np.frombuffer(spans, "<u4").reshape(-1, 2).tolist():
                     keep[start:end] = False
                 words = [w for w, k in zip(words, keep.tolist()) if k]
             removed.append(total[-1] - len(words))
@@ -295,8 +326,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     split = _split_texts(window, buckets, common_anchors(keyed, documents))
     spans = (
         keyed.select("id", "tag", "text").mapInArrow(split, SENT)
-        .groupBy("bucket").applyInArrow(_compare(window), "id long, tag int, spans binary")
-        .groupBy("id", "tag").agg(F.collect_list("spans").alias("spans")))
+        .groupBy("bucket").applyInArrow(_compare(window, buckets), FOUND)
+        .groupBy("shard").applyInArrow(_per_document, "id long, tag int, spans binary"))
     # Written, so that few spans go to the texts instead of all texts to them.
     spans = stage_table(spans, "repeated-spans")
     return keyed.join(spans, ["id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(
