@@ -37,6 +37,9 @@ ANCHOR = 3
 SAMPLE_DOCUMENTS = 5000
 COMMON = 0.002
 MOST_COMMON = 200_000
+#: Spans are sent to every task up to this size; a row takes so many bytes besides them.
+BROADCAST_BYTES = 64_000_000
+SPAN_ROW = 40
 NO_ID = (1 << 63) - 1
 PRIME = 0x9E3779B97F4A7C15
 
@@ -328,7 +331,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         keyed.select("id", "tag", "text").mapInArrow(split, SENT)
         .groupBy("bucket").applyInArrow(_compare(window, buckets), FOUND)
         .groupBy("shard").applyInArrow(_per_document, "id long, tag int, spans binary"))
-    # Written, so that few spans go to the texts instead of all texts to them.
+    # Few spans go to the texts; otherwise both are shuffled.
     spans = stage_table(spans, "repeated-spans")
+    size = spans.agg(F.coalesce(F.sum(F.length("spans") + SPAN_ROW), F.lit(0))).first()[0]
+    spans = F.broadcast(spans) if size <= BROADCAST_BYTES else spans
     return keyed.join(spans, ["id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(
         _keep_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long")
