@@ -352,3 +352,15 @@ def test_a_common_line_with_one_varying_word_is_spread_over_buckets(spark):
         return max(sizes.values()), sum(sizes.values())
     before, after = largest(common[:0]), largest(common)
     assert before[1] == after[1] and after[0] < 0.6 * before[0] and after[0] < 0.1 * after[1]
+
+
+def test_lines_of_a_template_share_a_run_of_words(spark):
+    # Of 11 words 3 may vary, here at any place behind the leading two.
+    words, rng = [f"part{c}" for c in "abcdefghijk"], random.Random(1)
+    lines = [[f"odd{i}{j}" if j in rng.sample(range(2, 11), 3) else w for j, w in enumerate(words)] for i in range(50)]
+    run = lambda line: templates._runs(F.lit(0), F.split(F.lit(" ".join(line)), " "), 0.7)
+    whole, *found = spark.range(1).select(run(words), *[run(x) for x in lines]).first()
+    assert len(whole) == 4 and len(set(whole)) == 4
+    assert all(set(whole) & set(x) for x, line in zip(found, lines) if len(set(words) - set(line)) <= 3)
+    short = spark.range(1).select(run(["one"]), run(["one", "two"])).first()
+    assert [len(x) for x in short] == [1, 1]
