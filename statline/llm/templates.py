@@ -48,25 +48,25 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(_row_key().alias("doc"), F.col("doc_id").alias("id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
-def _runs(leaf: Column, words: Column, min_fixed: float) -> Column:
-    """Hashes of the runs of words that a line is cut into, together with its leaf and their place."""
-    n = F.size(words)
-    count = n - F.ceil(n * F.lit(min_fixed)).cast("int") + 1
-    begin = lambda i: F.floor(i.cast("long") * n / count).cast("int")
-    return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.xxhash64(
-        leaf, i, F.slice(words, begin(i) + 1, begin(i + 1) - begin(i))))
-
-
-def _leaves(lines: DataFrame, leading: int, min_words: int, min_fixed: float) -> DataFrame:
-    """Lines by the hash of their leaf in the tree, of their words and of their runs; ``exact`` is a hash of long lines as they are."""
-    n = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
-    words = F.split("masked", " ")
-    long = (F.col("n") >= LONG_WORDS) | ((F.col("n") == 1) & (F.length("masked") >= LONG_CHARS))
-    return lines.select("doc", "id", "at", "line", _masked(F.col("line")).alias("masked")).withColumn("n", n) \
-        .where((F.col("n") >= min_words) | F.rlike("masked", F.lit(r"\p{L}"))) \
+def _leaves(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
+    """Lines by the hash of their leaf in the tree and of their words; ``exact`` is a hash of long lines as they are."""
+    n = F.size("words")
+    long = (n >= LONG_WORDS) | ((n == 1) & (F.length("masked") >= LONG_CHARS))
+    # Filters aren't pushed below a generator, where they would mask each line anew.
+    lines = _lines(docs).select("doc", "id", "at", "line", F.explode(F.array(_masked(F.col("line")))).alias("masked"))
+    return lines.select("*", F.explode(F.array(F.split("masked", " "))).alias("words")) \
+        .where((n >= min_words) | F.rlike("masked", F.lit(r"\p{L}"))) \
         .select("doc", "id", "at", F.when(long, F.xxhash64(F.btrim("line", F.lit(SPACES)))).alias("exact"),
-                F.xxhash64("n", F.slice(words, 1, leading)).alias("leaf"), F.xxhash64("masked").alias("line"), words.alias("words")) \
-        .withColumn("runs", _runs(F.col("leaf"), F.col("words"), min_fixed)).drop("words")
+                F.xxhash64(n, F.slice("words", 1, leading)).alias("leaf"), F.xxhash64("masked").alias("line"), "words")
+
+
+def _runs(lines: DataFrame, min_fixed: float) -> DataFrame:
+    """(leaf, line, words, run): hashes of the runs of words that lines are cut into, with their leaf and place."""
+    counted = lines.select("leaf", "line", "words", F.size("words").cast("long").alias("n")) \
+        .withColumn("runs", F.col("n") - F.ceil(F.col("n") * F.lit(min_fixed)) + 1)
+    return counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)).alias("i")).select(
+        "leaf", "line", "words", F.xxhash64("leaf", "i", F.expr(
+            "slice(words, int(i * n div runs) + 1, int((i + 1) * n div runs - i * n div runs))")).alias("run"))
 
 
 def _row_key() -> Column:
@@ -80,24 +80,24 @@ def _earliest() -> Column:
 
 def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, leading: int, min_fixed: float) -> tuple[DataFrame, DataFrame]:
     """All lines (doc, id, at, exact, leaf, line), and those of recurring templates with their ``first`` place."""
-    lines = stage_table(_leaves(_lines(docs), leading, min_words, min_fixed), "lines")
-    runs = lines.select("leaf", "line", F.explode("runs").alias("run"))
+    lines = _leaves(docs, leading, min_words)
+    runs = _runs(lines, min_fixed)
     recurring = stage_table(runs.groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("run"), "recurring-runs")
-    alike = stage_table(runs.join(broadcast_if_small(recurring), "run", "left_semi").select("leaf", "line").distinct(), "alike-lines")
-    lines = lines.drop("runs")
+    alike = stage_table(runs.join(broadcast_if_small(recurring), "run", "left_semi")
+                        .select("leaf", "line", "words").dropDuplicates(["leaf", "line"]), "alike-lines")
+    lines = stage_table(lines.drop("words"), "lines")
     distinct = stage_table(
         lines.groupBy("leaf", "line", "doc").agg(_earliest().alias("first"))
-        .groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.min("first").alias("first"), F.min_by("doc", "first").alias("doc")),
+        .groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.min("first").alias("first")),
         "distinct-lines")
     leaves = distinct.groupBy("leaf").agg(F.sum("docs").alias("total"), F.count("*").alias("kinds")) \
         .where(F.col("total") >= min_documents)
     shared = stage_table(distinct.join(leaves, "leaf"), "shared-leaves")
     alone = shared.where("kinds = 1").select("leaf", "line", "first")
 
-    mixed = shared.where("kinds > 1").join(broadcast_if_small(alike), ["leaf", "line"], "left_semi").select("doc", F.col("first.at").alias("at"), "leaf", F.col("line").alias("hash"), "docs", "first")
     words = stage_table(
-        _lines(docs).drop("id").join(broadcast_if_small(stage_table(mixed, "mixed-leaves")), ["doc", "at"])
-        .select("leaf", F.col("hash").alias("line"), "docs", "first", F.posexplode(F.split(_masked(F.col("line")), " ")).alias("place", "word"))
+        shared.where("kinds > 1").join(alike, ["leaf", "line"])
+        .select("leaf", "line", "docs", "first", F.posexplode("words").alias("place", "word"))
         .withColumn("word", F.xxhash64("word")), "leaf-words")
     fixed = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("d")).where(F.col("d") >= min_documents)
     found = words.join(fixed, ["leaf", "place", "word"], "left").groupBy("leaf", "line").agg(

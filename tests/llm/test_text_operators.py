@@ -357,10 +357,11 @@ def test_a_common_line_with_one_varying_word_is_spread_over_buckets(spark):
 def test_lines_of_a_template_share_a_run_of_words(spark):
     # Of 11 words 3 may vary, here at any place behind the leading two.
     words, rng = [f"part{c}" for c in "abcdefghijk"], random.Random(1)
-    lines = [[f"odd{i}{j}" if j in rng.sample(range(2, 11), 3) else w for j, w in enumerate(words)] for i in range(50)]
-    run = lambda line: templates._runs(F.lit(0), F.split(F.lit(" ".join(line)), " "), 0.7)
-    whole, *found = spark.range(1).select(run(words), *[run(x) for x in lines]).first()
-    assert len(whole) == 4 and len(set(whole)) == 4
-    assert all(set(whole) & set(x) for x, line in zip(found, lines) if len(set(words) - set(line)) <= 3)
-    short = spark.range(1).select(run(["one"]), run(["one", "two"])).first()
-    assert [len(x) for x in short] == [1, 1]
+    places = [rng.sample(range(2, 11), 3) for _ in range(50)]
+    lines = [[f"odd{j}" if j in varying else w for j, w in enumerate(words)] for varying in places]
+    rows = [(0, i, x) for i, x in enumerate([words, *lines, ["one"], ["one", "two"]])]
+    runs = {i: set() for _, i, _ in rows}
+    for r in templates._runs(spark.createDataFrame(rows, "leaf long, line long, words array<string>"), 0.7).collect():
+        runs[r.line].add(r.run)
+    assert [len(runs[i]) for i in (0, 51, 52)] == [4, 1, 1]
+    assert all(runs[0] & runs[i + 1] for i in range(50))
