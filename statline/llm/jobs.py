@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -48,8 +49,8 @@ def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts with personal data replaced. The key comes from SURROGATE_KEY; without it, surrogates can be recomputed by anyone."""
-    return replace_personal_data(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "no secret"))
+    """Texts with personal data replaced. The key comes from SURROGATE_KEY; without it, each call draws its own."""
+    return replace_personal_data(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
