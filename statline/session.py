@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Lets Spark remove a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Folder of each staged table that is still in use.
 _staged: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
@@ -61,12 +64,21 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint but computes the plan only once
     (a checkpoint of an uncached plan computes it twice), and the written
     table survives the loss of any executor. Its known size lets the planner
-    decide on a broadcast. The folder is removed by ``free_table`` or when the
-    session ends.
+    decide on a broadcast. The shuffle files behind it are removed at once, as
+    only the written table is read from then on. The folder is removed by
+    ``free_table`` or when the session ends.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     table = spark.read.schema(df.schema).parquet(path)
