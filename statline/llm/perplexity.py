@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from statline.llm.batches import parts
 from statline.llm.joins import broadcast_if_small
 from statline.llm.passages import PRIME, Words
-from statline.session import stage_table
+from statline.session import free_table, stage_table
 
 BYTES_AT_ONCE = 8_000_000
 SHARD_CHARS = 32_000_000
@@ -145,8 +145,10 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     ``repeated`` is the share of words that repeat what stands just before them.
     """
     spark = texts.sparkSession
-    weights, unknown = model_weights(stage_table(count_pairs(trusted), "word-pairs"))
-    weights = stage_table(weights.select("key", (F.col("gain") + F.col("left")).alias("weight"), "n"), "weights")
+    pairs = stage_table(count_pairs(trusted), "word-pairs")
+    weights, unknown = model_weights(pairs)
+    weights = stage_table(weights.select("key", (F.col("gain") + F.col("left")).cast("float").alias("weight"), "n"), "weights")
+    free_table(pairs)
     frequent = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "weight").toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
     shards = 1 + texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // SHARD_CHARS
