@@ -26,13 +26,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from statline.llm.batches import parts
 from statline.llm.joins import broadcast_if_small
-from statline.llm.passages import PRIME, Words
+from statline.llm.passages import Words
 from statline.session import free_table, stage_table
 
 BYTES_AT_ONCE = 8_000_000
 SHARD_CHARS = 32_000_000
 #: Weights that every task gets; 16 bytes each.
 FREQUENT = 1_000_000
+#: Words whose statistics every task gets while pairs are weighed; some 50 bytes each.
+COMMON_WORDS = 500_000
 #: Stand before the first and after the last word. The lowest bit of a word tells whose model it belongs to.
 START, END = 2, 4
 #: A pair is a repetition if it is among so many before it; a text may have this share of them.
@@ -59,11 +61,15 @@ def word_pairs(texts: pa.Array, half: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for each pair."""
-    mixed = previous.view(np.uint64) * np.uint64(PRIME)
-    mixed = (mixed ^ mixed >> np.uint64(29)) + word.view(np.uint64)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
+    """One number for each pair; words are hashes already."""
+    turned = previous.view(np.uint64)
+    turned = turned << np.uint64(1) | turned >> np.uint64(63)
+    return (turned ^ word.view(np.uint64)).view(np.int64)
+
+
+def pair_key(previous: str, word: str) -> Column:
+    """The same number as a column, so that pairs needn't carry it."""
+    return F.shiftleft(previous, 1).bitwiseOR(F.shiftrightunsigned(previous, 63)).bitwiseXOR(F.col(word))
 
 
 def repetitions(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -75,15 +81,20 @@ def repetitions(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(trusted: DataFrame) -> DataFrame:
-    """(previous, word, key, n) over trusted texts, for the model that judges the other half."""
+    """(previous, word, n) over trusted texts, for the model that judges the other half.
+
+    Each batch gives its pairs in the order of previous words, which makes them compress well.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text", BYTES_AT_ONCE):
             _, previous, word = word_pairs(batch["text"], 1 - (batch["hash"].to_numpy() & 1))
-            key, first, n = np.unique(pair_keys(previous, word), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (previous[first], word[first], key, n)],
-                                             names=["previous", "word", "key", "n"])
-    return trusted.select("hash", "text").mapInArrow(run, "previous long, word long, key long, n long") \
-        .groupBy("previous", "word", "key").agg(F.sum("n").alias("n"))
+            _, first, n = np.unique(pair_keys(previous, word), return_index=True, return_counts=True)
+            order = np.argsort(previous[first])
+            first = first[order]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (previous[first], word[first], n[order])],
+                                             names=["previous", "word", "n"])
+    return trusted.select("hash", "text").mapInArrow(run, "previous long, word long, n long") \
+        .groupBy("previous", "word").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -117,16 +128,33 @@ def model_weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     rest = of_half(unknown)
     words = words.select("word", F.col("n").alias("before"), ((F.col("n") - own) / of_half({h: r["total"] for h, r in sums.items()}) + rest).alias("p"),
                          rest.alias("rest"))
-    single = words.join(contexts, F.col("word") == F.col("context"), "full").select(
-        F.coalesce("word", "context").alias("key"),
-        F.coalesce(F.log(F.col("p") / F.col("rest")), F.lit(0.0)).alias("gain"),
-        F.coalesce(F.log(F.col("spread") / F.col("total")), F.lit(0.0)).alias("left"),
-        F.coalesce("total", "before").alias("n"))
-    double = pairs.withColumn("kept", F.col("n") - discount).join(contexts, F.col("previous") == F.col("context")).join(words, "word") \
-        .select("key", F.log1p(F.col("kept") / (F.col("spread") * F.col("p"))).alias("gain"), F.lit(0.0).alias("left"), "n")
+    known = stage_table(words.join(contexts, F.col("word") == F.col("context"), "full").select(
+        F.coalesce("word", "context").alias("key"), F.coalesce("total", "before").alias("n"), "p", "rest", "spread", "total"), "known-words")
+    single = known.select(
+        "key", F.coalesce(F.log(F.col("p") / F.col("rest")), F.lit(0.0)).alias("gain"),
+        F.coalesce(F.log(F.col("spread") / F.col("total")), F.lit(0.0)).alias("left"), "n")
+    double = _with_statistics(pairs.withColumn("kept", F.col("n") - discount), known) \
+        .select(pair_key("previous", "word").alias("key"), F.log1p(F.col("kept") / (F.col("spread") * F.col("p"))).alias("gain"),
+                F.lit(0.0).alias("left"), "n")
     return single.union(double), {h: float(np.log(p)) for h, p in unknown.items()}
 
 
+def _with_statistics(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the ``spread`` of each pair's previous word and the ``p`` of its word.
+
+    Most pairs consist of common words, whose statistics go to every task. Only pairs
+    with another word are shuffled.
+    """
+    common = stage_table(known.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "spread", "p"), "common-words")
+    before = lambda words: words.select(F.col("key").alias("context"), "spread")
+    own = lambda words: words.select(F.col("key").alias("own"), "p")
+    is_context, is_own = F.col("previous") == F.col("context"), F.col("word") == F.col("own")
+    marked = pairs.join(F.broadcast(before(common)), is_context, "left").join(F.broadcast(own(common)), is_own, "left")
+    both = F.col("context").isNotNull() & F.col("own").isNotNull()
+    others = marked.where(~both).select(*pairs.columns).join(before(known), is_context).join(own(known), is_own)
+    return marked.where(both).select(*pairs.columns, "spread", "p").union(others.select(*pairs.columns, "spread", "p"))
+
+
 def _look_up(keys: np.ndarray, table: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key is in the sorted table, and its weight or 0."""
     if not len(table):
@@ -145,12 +173,16 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     ``repeated`` is the share of words that repeat what stands just before them.
     """
     spark = texts.sparkSession
-    pairs = stage_table(count_pairs(trusted), "word-pairs")
+    pairs = stage_table(count_pairs(trusted).sortWithinPartitions("previous"), "word-pairs")
     weights, unknown = model_weights(pairs)
     weights = stage_table(weights.select("key", (F.col("gain") + F.col("left")).cast("float").alias("weight"), "n"), "weights")
     free_table(pairs)
-    frequent = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "weight").toArrow().sort_by("key")
+    frequent = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    least = frequent.slice(max(0, len(frequent) - 1)).to_pylist()
+    frequent = frequent.sort_by("key")
     shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
+    # What every task has needn't be joined.
+    others = weights.where((F.col("n") < least[0]["n"]) | (F.col("n") == least[0]["n"]) & (F.col("key") > least[0]["key"])) if least else weights
     shards = 1 + texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // SHARD_CHARS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,13 +227,15 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
 
     shard = F.expr(f"CAST(CAST(key AS DECIMAL(20)) + IF(key < 0, 18446744073709551616BD, 0BD) AS DECIMAL(20)) % {shards}").cast("long")
     sums = texts.where("text <> ''").mapInArrow(send, SENT).groupBy("shard").cogroup(
-        weights.select(shard.alias("shard"), "key", "weight").groupBy("shard")).applyInArrow(add, "hash long, total double, words long, repeated long")
+        others.select(shard.alias("shard"), "key", "weight").groupBy("shard")).applyInArrow(add, "hash long, total double, words long, repeated long")
     # A text that occurs several times has its sums as often.
     half = F.col("hash").bitwiseAND(F.lit(1))
     rest = F.when(half == 1, F.lit(unknown.get(1))).otherwise(F.lit(unknown.get(0))).cast("double")
     return sums.groupBy("hash").agg(*[F.sum(c).alias(c) for c in ("total", "words", "repeated")]) \
         .select("hash", F.exp(-F.col("total") / F.col("words") - rest).alias("perplexity"),
                 (F.col("repeated") / F.col("words")).alias("repeated"))
+
+
 def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, margin: float = 2.0,
                         least_documents: int = 200) -> DataFrame:
     """The columns of ``docs`` as struct ``doc`` with ``perplexity``, ``excess`` and ``kept``.
