@@ -33,6 +33,8 @@ BYTES_AT_ONCE = 8_000_000
 SHARD_CHARS = 32_000_000
 #: Weights that every task gets; 16 bytes each.
 FREQUENT = 1_000_000
+#: Bytes of a key within its shard. A shard has some million weights, so one look-up in a million finds another's.
+KEY_BYTES = 5
 #: Words whose statistics every task gets while pairs are weighed; some 50 bytes each.
 COMMON_WORDS = 500_000
 #: Stand before the first and after the last word. The lowest bit of a word tells whose model it belongs to.
@@ -106,6 +108,18 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
+def _least_count(rows: DataFrame, most: int) -> int:
+    """A count ``n`` that at most ``most`` rows reach, found from rows per size class."""
+    classes = rows.groupBy(F.floor(F.log2("n") * 4).alias("size")).agg(F.min("n").alias("n"), F.count("*").alias("rows"))
+    least = 2**63 - 1
+    for row in sorted(classes.collect(), key=lambda r: -r["size"]):
+        most -= row["rows"]
+        if most < 0:
+            break
+        least = row["n"]
+    return least
+
+
 def model_weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     """(key, gain, left, n) of words and pairs, and the log probability of an unknown word in each model.
 
@@ -118,7 +132,7 @@ def model_weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     contexts = pairs.groupBy(F.col("previous").alias("context")).agg(
         F.sum("n").alias("total"), F.sum(discount).alias("spread"))
     contexts = stage_table(contexts, "contexts")
-    words = stage_table(pairs.groupBy("word").agg(F.count("*").alias("n")), "words")
+    counted = words = stage_table(pairs.groupBy("word").agg(F.count("*").alias("n")), "words")
     own = _discount(words)
     half = F.col("word").bitwiseAND(F.lit(1))
     sums = {r["half"]: r for r in words.groupBy(half.alias("half")).agg(
@@ -130,6 +144,8 @@ def model_weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
                          rest.alias("rest"))
     known = stage_table(words.join(contexts, F.col("word") == F.col("context"), "full").select(
         F.coalesce("word", "context").alias("key"), F.coalesce("total", "before").alias("n"), "p", "rest", "spread", "total"), "known-words")
+    free_table(contexts)
+    free_table(counted)
     single = known.select(
         "key", F.coalesce(F.log(F.col("p") / F.col("rest")), F.lit(0.0)).alias("gain"),
         F.coalesce(F.log(F.col("spread") / F.col("total")), F.lit(0.0)).alias("left"), "n")
@@ -145,7 +161,7 @@ def _with_statistics(pairs: DataFrame, known: DataFrame) -> DataFrame:
     Most pairs consist of common words, whose statistics go to every task. Only pairs
     with another word are shuffled.
     """
-    common = stage_table(known.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "spread", "p"), "common-words")
+    common = stage_table(known.where(F.col("n") >= _least_count(known, COMMON_WORDS)).select("key", "spread", "p"), "common-words")
     before = lambda words: words.select(F.col("key").alias("context"), "spread")
     own = lambda words: words.select(F.col("key").alias("own"), "p")
     is_context, is_own = F.col("previous") == F.col("context"), F.col("word") == F.col("own")
@@ -164,6 +180,16 @@ def _look_up(keys: np.ndarray, table: np.ndarray, weights: np.ndarray) -> tuple[
     return found, np.where(found, weights[at], 0.0)
 
 
+def _in_shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """What tells keys of one shard apart, as rows of ``KEY_BYTES`` bytes."""
+    return (keys.view(np.uint64) // np.uint64(shards)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+
+
+def _as_numbers(rows: np.ndarray) -> np.ndarray:
+    """Rows of ``KEY_BYTES`` bytes as numbers."""
+    return np.pad(rows, ((0, 0), (0, 8 - KEY_BYTES))).view("<i8")[:, 0]
+
+
 SENT = "shard long, hash long, total double, words long, repeated long, texts binary, keys binary, owners binary"
 
 
@@ -177,12 +203,9 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     weights, unknown = model_weights(pairs)
     weights = stage_table(weights.select("key", (F.col("gain") + F.col("left")).cast("float").alias("weight"), "n"), "weights")
     free_table(pairs)
-    frequent = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
-    least = frequent.slice(max(0, len(frequent) - 1)).to_pylist()
-    frequent = frequent.sort_by("key")
+    is_frequent = F.col("n") >= _least_count(weights, FREQUENT)
+    frequent = weights.where(is_frequent).select("key", "weight").toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
-    # What every task has needn't be joined.
-    others = weights.where((F.col("n") < least[0]["n"]) | (F.col("n") == least[0]["n"]) & (F.col("key") > least[0]["key"])) if least else weights
     shards = 1 + texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // SHARD_CHARS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,15 +232,16 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
             for a, b in zip(cuts, cuts[1:]):
                 used, own = np.unique(owner[a:b], return_inverse=True)
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(
-                    (int(shard[a]), None, None, None, None, hashes[used].tobytes(), keys[a:b].tobytes(), own.astype("<u4").tobytes()), schema)], schema=schema)
+                    (int(shard[a]), None, None, None, None, hashes[used].tobytes(), _in_shard(keys[a:b], shards).tobytes(), own.astype("<u4").tobytes()), schema)], schema=schema)
 
     def add(sent: pa.Table, model: pa.Table) -> pa.Table:
-        model = model.sort_by("key")
-        table, weight = model["key"].to_numpy(), model["weight"].to_numpy()
+        table = _as_numbers(_in_shard(model["key"].to_numpy(), shards))
+        order = np.argsort(table)
+        table, weight = table[order], model["weight"].to_numpy()[order]
         whole = sent.filter(pc.is_valid(sent["hash"])).select(["hash", "total", "words", "repeated"])
         out = [whole]
         for row in sent.filter(pc.is_null(sent["hash"])).select(["texts", "keys", "owners"]).to_pylist():
-            _, found = _look_up(np.frombuffer(row["keys"], np.int64), table, weight)
+            _, found = _look_up(_as_numbers(np.frombuffer(row["keys"], np.uint8).reshape(-1, KEY_BYTES)), table, weight)
             hashes = np.frombuffer(row["texts"], np.int64)
             totals = np.bincount(np.frombuffer(row["owners"], "<u4"), found, len(hashes))
             some = totals != 0
@@ -227,7 +251,7 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
 
     shard = F.expr(f"CAST(CAST(key AS DECIMAL(20)) + IF(key < 0, 18446744073709551616BD, 0BD) AS DECIMAL(20)) % {shards}").cast("long")
     sums = texts.where("text <> ''").mapInArrow(send, SENT).groupBy("shard").cogroup(
-        others.select(shard.alias("shard"), "key", "weight").groupBy("shard")).applyInArrow(add, "hash long, total double, words long, repeated long")
+        weights.where(~is_frequent).select(shard.alias("shard"), "key", "weight").groupBy("shard")).applyInArrow(add, "hash long, total double, words long, repeated long")
     # A text that occurs several times has its sums as often.
     half = F.col("hash").bitwiseAND(F.lit(1))
     rest = F.when(half == 1, F.lit(unknown.get(1))).otherwise(F.lit(unknown.get(0))).cast("double")

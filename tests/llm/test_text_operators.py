@@ -322,6 +322,21 @@ def test_perplexity_sees_the_order_of_words_in_any_script(spark):
     assert {r["doc"]["doc_id"] for r in judged if not r.kept} == set(range(300, 310))
 
 
+def test_perplexity_is_the_same_however_the_model_is_spread(spark, monkeypatch):
+    docs = spark.createDataFrame([row(i, prose(i, 80)) for i in range(60)], SCHEMA).select("text", F.xxhash64("text").alias("hash"))
+
+    def found():
+        return {r.hash: (r.perplexity, r.repeated) for r in perplexity.perplexities(docs, docs.limit(40)).collect()}
+    at_hand = found()
+    monkeypatch.setattr(perplexity, "FREQUENT", 20)
+    monkeypatch.setattr(perplexity, "COMMON_WORDS", 10)
+    monkeypatch.setattr(perplexity, "SHARD_CHARS", 5000)
+    joined = found()
+    assert at_hand.keys() == joined.keys()
+    for text, values in at_hand.items():
+        assert joined[text] == pytest.approx(values)
+
+
 def test_long_clean_documents_of_any_style_stay(spark):
     # Each made-up document prefers rare or frequent words to its own degree.
     def text(seed, words):
