@@ -30,7 +30,7 @@ from statline.llm.passages import Words
 from statline.session import free_table, stage_table
 
 BYTES_AT_ONCE = 8_000_000
-SHARD_CHARS = 32_000_000
+SHARD_CHARS = 16_000_000
 #: Weights that every task gets; 16 bytes each.
 FREQUENT = 1_000_000
 #: Bytes of a key within its shard. A shard has some million weights, so one look-up in a million finds another's.
