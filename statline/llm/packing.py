@@ -30,8 +30,9 @@ BYTES_AT_ONCE = 1_000_000
 CACHED_WORDS = 120_000
 WORDS_AT_ONCE = 5_000
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-#: A source with less than this share of all tokens waits in a queue with others like it.
+#: Sources with less than this share of all tokens and no weight of their own take turns in one queue.
 LEAST_SHARE = 0.001
+TURNS = 1024
 
 
 class WordEncoder:
@@ -188,9 +189,10 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1, wi
     Takes (doc_id, text, source) and returns doc_id, start, length, ids (little-endian
     32-bit numbers), doc_tokens, sequence_id and offset. ``targets`` are whole-number
     weights of sources; without them each source is spread evenly over all windows,
-    which is also what sources without a weight get among each other. Each window holds
-    a source's share to within a slot or two. ``quantum`` must divide ``window``, a
-    power of two.
+    and a source that they don't name has weight 1. Each window holds a source's share to
+    within a slot or two. Sources too small for that, unless ``targets`` names them, share
+    a queue in which the documents of each are spread evenly. ``quantum`` must divide
+    ``window``, a power of two.
 
     Null texts count as empty and leave their end id. Null is a source of its own.
     Repeated rows are packed as often as they occur; an empty table gives no pieces.
@@ -198,17 +200,21 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1, wi
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens = stage_table(tokenize(docs, tokenizer_file, end_id), "tokens")
     stretches = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    source_tokens = F.sum("tokens").over(Window.partitionBy("source"))
     total = stretches.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("all")).first()["all"]
-    stretches = stretches.withColumn("rare", source_tokens < LEAST_SHARE * total) \
+    source = Window.partitionBy("source")
+    weighted = F.when(F.col("source").isNull(), F.lit(None in (targets or {}))) \
+        .otherwise(F.col("source").isin([s for s in targets or {} if s is not None]))
+    stretches = stretches.withColumn("source_tokens", F.sum("tokens").over(source)) \
+        .withColumn("base", F.sum("tokens").over(source.orderBy("part")) - F.col("tokens")) \
+        .withColumn("rare", (F.col("source_tokens") < LEAST_SHARE * total) & ~weighted) \
         .withColumn("queue", F.when(~F.col("rare"), F.col("source")))
-    line = Window.partitionBy("rare", "queue").orderBy(F.col("source").asc_nulls_first(), "part")
-    stretches = stage_table(stretches.withColumn("base", F.sum("tokens").over(line) - F.col("tokens")), "queue-parts")
-    # At most 1 / LEAST_SHARE queues and the one for rare sources.
-    queues = stretches.groupBy("rare", "queue").agg(F.sum("tokens").alias("tokens")).collect()
+    stretches = stage_table(stretches, "queue-parts")
+    # At most 1 / LEAST_SHARE queues, those with weights, and the one for rare sources.
+    queues = stretches.groupBy("rare", "queue").agg(
+        F.sum("tokens").alias("tokens"), F.count_if(F.col("base") == 0).alias("sources")).collect()
     queues.sort(key=lambda r: (r["rare"], r["queue"] is None, r["queue"] or ""))
     numbers = {(r["rare"], r["queue"]): i for i, r in enumerate(queues)}
-    rates = [(targets or {}).get(r["queue"], 1) for r in queues] if targets else None
+    rates = [r["sources"] if r["rare"] else targets.get(r["queue"], 1) for r in queues] if targets else None
     layout = Layout([r["tokens"] for r in queues], window, quantum, rates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +230,29 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1, wi
                 names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     placed = tokens.join(
-        stretches.select(F.col("source").alias("s"), F.col("part").alias("p"), "rare", "queue", "base"),
-        F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-    return placed.select("doc_id", "rare", "queue", (F.col("base") + F.col("start")).alias("place"), "doc_tokens", "ids").mapInArrow(
+        stretches.select(F.col("source").alias("s"), F.col("part").alias("p"), "source_tokens", "rare", "queue", "base"),
+        F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).withColumn("place", F.col("base") + F.col("start"))
+    columns = ["doc_id", "rare", "queue", "place", "doc_tokens", "ids"]
+    if (True, None) in numbers:
+        placed = placed.where(~F.col("rare")).select(columns).union(_take_turns(placed.where("rare")).select(columns))
+    return placed.select(columns).mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+
+
+def _take_turns(docs: DataFrame) -> DataFrame:
+    """Change ``place`` from a document's place in its source to one in a queue of all these sources.
+
+    A source's documents fall into ``TURNS`` turns by how much of the source stands before
+    them. Each source begins at a turn of its own, or those with one document would all
+    come first.
+    """
+    docs = docs.withColumn("turn", F.expr(f"place * {TURNS} div source_tokens + pmod(xxhash64(source), {TURNS})"))
+    runs = docs.groupBy(F.col("source").alias("of"), F.col("turn").alias("at")).agg(
+        F.sum("doc_tokens").alias("tokens"), F.min("place").alias("first")).withColumn("round", F.col("at") % TURNS)
+    runs = stage_table(runs, "turns")
+    rounds = runs.groupBy("round").agg(F.sum("tokens").alias("size"))
+    rounds = rounds.select("round", (F.sum("size").over(Window.orderBy("round")) - F.col("size")).alias("earlier"))
+    runs = runs.withColumn("ahead", F.sum("tokens").over(Window.partitionBy("round").orderBy("of", "at")) - F.col("tokens")) \
+        .join(F.broadcast(rounds), "round")  # at most TURNS rows
+    return docs.join(runs, F.col("source").eqNullSafe(F.col("of")) & (F.col("turn") == F.col("at"))) \
+        .withColumn("place", F.col("earlier") + F.col("ahead") + F.col("place") - F.col("first"))

@@ -132,6 +132,26 @@ def test_packing_holds_every_id_once(odd):
         assert b"".join(bytes(p.ids) for p in own) in expected
 
 
+def test_packing_spreads_many_small_sources(spark):
+    docs = spark.createDataFrame([row(4 * i + k, prose(i, 30), source=f"s{i:04}") for i in range(2000) for k in range(4)], SCHEMA)
+    pieces = packing.pack(docs, window=512, quantum=64).select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset").collect()
+    assert len({(p.sequence_id, p.offset) for p in pieces}) == len(pieces)
+    assert sum(p.length for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)
+    last = max(p.sequence_id for p in pieces) + 1
+    quarters = {}
+    for p in pieces:
+        if p.start == 0:
+            quarters.setdefault(p.doc_id // 4, set()).add(4 * p.sequence_id // last)
+    assert len(quarters) == 2000 and min(map(len, quarters.values())) >= 3
+
+
+def test_packing_keeps_the_weight_of_a_small_source(spark):
+    docs = spark.createDataFrame([row(i, prose(i, 400), source="big") for i in range(1000)] + [row(5000, prose(1, 200), source="small")], SCHEMA)
+    found = packing.pack(docs, window=512, quantum=64, targets={"big": 1, "small": 1}).where("doc_id = 5000").collect()
+    # Half of the first sequence is its own, to within a slot.
+    assert sum(p.length for p in found if p.sequence_id == 0) >= 192
+
+
 def test_packing_windows_hold_the_mixture(spark):
     docs = spark.createDataFrame([row(i, prose(i, 150), source="aaab"[i % 4]) for i in range(400)], SCHEMA)
     source = {i: "aaab"[i % 4] for i in range(400)}
