@@ -21,7 +21,7 @@ from statline.operators.quality import CheckFailed
 from statline.plans.ingest_jobs import NoPlayersListed
 from statline.plans.refresh import refresh_star_schema
 from statline.plans.store import SnapshotStore
-from statline.session import stage_table
+from statline.session import COMPILED_METHODS, settings, stage_table
 from statline.sources.fetch import failure_rollup, require_fetch_success
 from statline.sources.http_fetch import Transport, career_request_keys, fetch_replies
 from statline.sources.tables import read_replies, table_path
@@ -53,7 +53,8 @@ def refresh_from_service(spark: SparkSession, store: SnapshotStore, season: str,
 
     one_list = spark.createDataFrame([(0, league_code, season)], "request_id long, league_code string, season string")
     listed = ing.roster_rows(ing.ingest_frame(land(one_list, ROSTER), ROSTER), ROSTER).where(F.col("player_id").isNotNull())
-    listed = stage_table(listed.select("player_id"), "listed-players")
+    with settings(spark, COMPILED_METHODS):
+        listed = stage_table(listed.select("player_id"), "listed-players")
     if listed.isEmpty():
         raise NoPlayersListed(f"the list of season {season} in league {league_code} names no player")
     land(career_request_keys(listed, league_code), CAREER)

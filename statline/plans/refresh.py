@@ -25,6 +25,7 @@ from statline.operators.latest import (latest_career_rows, latest_player_rows, s
 from statline.operators.quality import (check_suite, gate, key_profile, orphan_child_rows,
                                         sink_constraints)
 from statline.plans.store import SnapshotStore
+from statline.session import COMPILED_METHODS, settings
 from statline.sources.tables import read_replies, read_star
 from statline.spec import CAREER, ROSTER, STAR_TABLES, TABLES
 
@@ -37,7 +38,8 @@ SUMMARY_SCHEMA = (
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
+    with settings(df.sparkSession, COMPILED_METHODS):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

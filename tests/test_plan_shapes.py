@@ -35,6 +35,11 @@ def test_per_request_checks_reuse_the_partitioning(no_aqe, data_root):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
 
 
+def test_no_row_carries_all_keys_of_its_reply(no_aqe, data_root):
+    # A window would copy a collected set to each row, so a reply's cost would grow with the square of its rows.
+    assert "collect_set" not in _plan(ingest_jobs.career_ingest_rows(no_aqe, f"{data_root}/sf0.01"))
+
+
 def test_hot_player_meets_only_partial_aggregates(no_aqe, data_root):
     plan = _plan(ingest_jobs.latest_career_rows_job(no_aqe, f"{data_root}/sf0.01"))
     assert "partial_max" in plan
