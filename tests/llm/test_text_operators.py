@@ -342,6 +342,24 @@ def test_perplexity_sees_the_order_of_words_in_any_script(spark):
     assert {r["doc"]["doc_id"] for r in judged if not r.kept} == set(range(300, 310))
 
 
+def test_perplexity_sums_stay_packed_however_many_shards_there_are(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "FREQUENT", 20)
+    monkeypatch.setattr(perplexity, "SHARD_CHARS", 2000)
+    docs = spark.range(100).select(F.col("id").alias("hash"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(300))))).alias("text")).coalesce(2)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = perplexity.perplexities(docs, docs)
+        assert len(found.collect()) == 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    node = found._jdf.queryExecution().executedPlan()
+    while "FlatMapCoGroups" not in node.nodeName():
+        node = node.children().head()
+    # Each text has words in all of some 14 shards.
+    assert 0 < node.metrics().apply("pythonNumRowsReceived").value() < 100
+
+
 def test_perplexity_is_the_same_however_the_model_is_spread(spark, monkeypatch):
     docs = spark.createDataFrame([row(i, prose(i, 80)) for i in range(60)], SCHEMA).select("text", F.xxhash64("text").alias("hash"))
 
