@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statline.llm.codes import compress_vectors, reassign
-from statline.llm.collisions import Layout, least_collisions, link_near_vectors
+from statline.llm.collisions import Layout, _places, collisions, least_collisions, link_near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id long, parts string, node string, vector string"
 
@@ -89,12 +89,39 @@ def linked_plainly(rows, cosine):
 
 @pytest.mark.parametrize("block", [4096, 16])
 def test_links_equal_brute_force(spark, block):
-    """With small blocks, vectors are laid out in cells several times and large cells are cut."""
+    """With small blocks, a label is cut into blocks that meet in pairs."""
     rows = made_up_vectors(2)
     linked = link_near_vectors(spark.createDataFrame(rows, SCHEMA).repartition(5), cosine=0.93, block=block)
     assert sorted((tuple(r) for r in linked.collect()), key=repr) == linked_plainly(rows, 0.93)
 
 
+def test_links_across_cells_equal_brute_force(spark):
+    """With blocks this small, vectors are laid out in cells several times and large cells are cut."""
+    rows = made_up_vectors(2)
+    assert Layout(16, 60, 4, 0.995, 7).layouts > 1
+    linked = link_near_vectors(spark.createDataFrame(rows, SCHEMA).repartition(5), cosine=0.995, block=4)
+    assert sorted((tuple(r) for r in linked.collect()), key=repr) == linked_plainly(rows, 0.995)
+
+
+def test_cells_are_used_only_where_they_save_comparisons():
+    """Cells of half a table, laid out six times, would compare three times as many pairs as the whole table has."""
+    for rows in (5_000, 50_000, 500_000, 50_000_000):
+        layout = Layout(64, rows, 4096, 0.93, 1)
+        at = np.random.default_rng(2).normal(size=(2000, 64))
+        cells = layout.cells(at / np.linalg.norm(at, axis=1, keepdims=True)).T
+        met = sum((np.unique(c, return_counts=True)[1] ** 2).sum() for c in cells) / 2000 ** 2
+        assert met <= 1
+
+
+def test_collisions_equal_a_plain_count():
+    random = np.random.default_rng(3)
+    for queries, others, lines, least in ((70, 130, 32, 24), (5, 64, 7, 7), (1, 1, 3, 1), (9, 200, 8, 3)):
+        a, b = random.normal(size=(lines, queries)), random.normal(size=(lines, others))
+        plainly = (np.abs(a[:, :, None] - b[:, None]) <= 1.5).sum(0) >= least
+        rows, columns = _places(collisions(a, b, 1.5, least))
+        assert list(zip(rows, columns)) == list(zip(*np.nonzero(plainly)))
+
+
 def test_larger_tables_get_smaller_cells():
     small, large = (Layout(64, rows, 4096, 0.93, 1) for rows in (4000, 400_000_000))
     assert (small.marks, small.layouts) == (0, 1)
