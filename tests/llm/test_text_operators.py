@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statline.llm import divergence, mixing, packing, passages, perplexity, simhash, surrogates, templates, toxicity
+from statline.llm import divergence, joins, mixing, packing, passages, perplexity, simhash, surrogates, templates, toxicity
 from tests.llm.rows import SCHEMA, VOCABULARY, odd_documents, prose, row
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -246,6 +246,23 @@ def test_long_lines_go_from_the_second_document_and_short_ones_later(spark):
     assert [found.count(x) for x in (long, menu, chinese, "Rare")] == [1, 1, 1, 3]
 
 
+def test_texts_are_not_shuffled_to_few_dropped_lines(spark, monkeypatch):
+    docs = spark.createDataFrame([row(i, f"{prose(i, 12)}\nPage ends here.") for i in range(20)], SCHEMA)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = templates.drop_recurring_lines(docs)
+        assert "BroadcastHashJoin" in plan(few) and "SortMergeJoin" not in plan(few)
+        monkeypatch.setattr(joins, "MOST_ROWS", 18)  # 19 lines go
+        many = templates.drop_recurring_lines(docs)
+        assert "SortMergeJoin" in plan(many)
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+        assert few.agg(F.sum("n_dropped")).first()[0] == 19
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_surrogates_are_distinct_consistent_and_alike():
     # Invented data.
     emails = [f"{w}.{i}@mail{i % 3}.example.com" for i, w in enumerate(prose(1, 200).replace(".", "").split())]
