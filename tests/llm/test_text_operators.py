@@ -132,6 +132,23 @@ def test_packing_holds_every_id_once(odd):
         assert b"".join(bytes(p.ids) for p in own) in expected
 
 
+def test_word_encoder_equals_whole_texts(monkeypatch):
+    """Also for words that were forgotten, and without a full run of the tokenizer for new words of letters."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    rng = random.Random(5)
+    signs = [*"abISTsdÀéßÿ÷×ªµº'’.,#<|> \n\t\xa0\u0301ſİς漢1", "'ll", "<|endoftext|>"]
+    for _ in range(30):
+        texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(20)]
+        assert encoder.encode(texts) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder.encode(["###"])
+    fully = []
+    monkeypatch.setattr(encoder, "_learn", fully.extend)
+    assert encoder.encode(["Überstone###"]) == [np.array(tokenizer.encode("Überstone###").ids, "<u4").tobytes()]
+    assert not fully
+
+
 def test_packing_spreads_many_small_sources(spark):
     docs = spark.createDataFrame([row(4 * i + k, prose(i, 30), source=f"s{i:04}") for i in range(2000) for k in range(4)], SCHEMA)
     pieces = packing.pack(docs, window=512, quantum=64).select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset").collect()
